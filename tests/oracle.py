@@ -50,11 +50,23 @@ def spark_rows(df):
     return [tuple(r) for r in df.collect()]
 
 
-def assert_same(df, sql: str, folder: str, digits: int = 9):
+def close(a, b, rel=1e-9):
+    if isinstance(a, float) and isinstance(b, float):
+        return a == b or math.isclose(a, b, rel_tol=rel, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same(df, sql: str, folder: str, rel: float = 1e-9):
+    """Same rows (as a bag) in any order; floats equal within ``rel``."""
     cols, expected = duck_rows(sql, folder)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
-    got = sorted((tuple(norm(x, digits) for x in r) for r in spark_rows(df)), key=rows_key)
-    exp = sorted((tuple(norm(x, digits) for x in r) for r in expected), key=rows_key)
+    got = [tuple(norm(x, 17) for x in r) for r in spark_rows(df)]
+    exp = [tuple(norm(x, 17) for x in r) for r in expected]
+    key = lambda r: rows_key(tuple(norm(x, 6) for x in r))
+    got.sort(key=key)
+    exp.sort(key=key)
     assert len(got) == len(exp), f"row count {len(got)} != {len(exp)}"
     for g, e in zip(got, exp):
-        assert g == e, f"{g} != {e}"
+        assert close(g, e, rel), f"{g} != {e}"
