@@ -329,6 +329,23 @@ FROM ok GROUP BY 1
 """
 
 
+GROCERY_STREAM_LOAD_SQL = GROCERY_OUTLET_SALES_SQL.split("SELECT nullif(f[7]")[0].replace(
+    "SELECT TRY(decode(payload)) AS body FROM firsts",
+    "SELECT message_id, publish_time, TRY(decode(payload)) AS body FROM firsts").replace(
+    "SELECT string_split(body, ',') AS f FROM b",
+    "SELECT message_id, publish_time, string_split(body, ',') AS f FROM b").replace(
+    "SELECT f FROM f WHERE", "SELECT * FROM f WHERE") + r"""
+SELECT message_id, publish_time, nullif(f[1], '') AS item_identifier,
+  CAST(nullif(f[2], '') AS DOUBLE) AS item_weight, nullif(f[3], '') AS item_fat_content,
+  CAST(nullif(f[4], '') AS DOUBLE) AS item_visibility, nullif(f[5], '') AS item_type,
+  CAST(nullif(f[6], '') AS DOUBLE) AS item_mrp, nullif(f[7], '') AS outlet_identifier,
+  CAST(nullif(f[8], '') AS INTEGER) AS outlet_establishment_year, nullif(f[9], '') AS outlet_size,
+  nullif(f[10], '') AS outlet_location_type, nullif(f[11], '') AS outlet_type,
+  CAST(nullif(f[12], '') AS DOUBLE) AS item_outlet_sales
+FROM ok
+"""
+
+
 def grocery_outlet_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Per outlet: grocery lines, distinct items, total and mean sales."""
     msgs = mo.first_receipts(text_frame(spark, folder).where(F.col("topic") == GROCERY_TOPIC))
