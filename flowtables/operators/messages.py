@@ -74,3 +74,30 @@ def fixed_window(ts: str, size: str, offset: str | None = None) -> Column:
 
 def label_windows(df: DataFrame, start: str = "window_start", end: str = "window_end") -> DataFrame:
     return df.withColumn("start_label", window_label(start)).withColumn("end_label", window_label(end))
+
+
+ARCHIVE_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}$"
+
+
+def archive_lines(messages: DataFrame) -> DataFrame:
+    """Archive lines 'body,publish_time' of decoded messages (column ``line``)."""
+    return messages.select(
+        "message_id", F.concat(F.col("body"), F.lit(","), utc_micros_text("publish_time")).alias("line"))
+
+
+def parse_archive_lines(lines: DataFrame, col: str = "line") -> tuple[DataFrame, DataFrame]:
+    """Split archive lines at their last comma into body and UTC publish time.
+
+    Returns ``(parsed, rejected)``: lines without a comma or with a time that
+    is not 'yyyy-MM-dd HH:mm:ss.SSSSSS' are rejected unchanged.
+    """
+    body = F.regexp_extract(F.col(col), r"(?s)^(.*),[^,]*$", 1)
+    text = F.regexp_extract(F.col(col), r"(?s),([^,]*)$", 1)
+    ts = F.when(text.rlike(ARCHIVE_TIME_TEXT),
+                F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS")))
+    has_comma = F.col(col).contains(",")
+    flagged = lines.withColumn("__ts", F.when(has_comma, ts)).withColumn("__body", body)
+    parsed = flagged.where(F.col("__ts").isNotNull()).select(
+        F.col("__body").alias("body"), F.col("__ts").alias("publish_time"))
+    rejected = flagged.where(F.col("__ts").isNull()).drop("__ts", "__body")
+    return parsed, rejected

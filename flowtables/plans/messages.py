@@ -25,11 +25,16 @@ WORD_TOPIC = "store-notes"
 
 # SQL fragments for the reference queries (DuckDB). Invalid UTF-8 is detected
 # by a failed decode; each message_id once, by its first receipt.
-DISTINCT_TEXT_CTE = r"""
+def distinct_text_cte(where: str = "") -> str:
+    """SQL CTEs ``firsts``, ``valid`` and ``msgs``: first receipts of the
+    (optionally filtered) text rows, decoded; ``msgs`` keeps valid UTF-8."""
+    cond = f"WHERE {where}" if where else ""
+    return r"""
 firsts AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY received_at) AS rn
-    FROM text_messages) WHERE rn = 1
+    SELECT *, row_number() OVER (PARTITION BY message_id
+      ORDER BY received_at, topic NULLS FIRST, payload NULLS FIRST, publish_time NULLS FIRST) AS rn
+    FROM text_messages """ + cond + r""") WHERE rn = 1
 ),
 valid AS (
   SELECT message_id, topic, publish_time, received_at, TRY(decode(payload)) AS body
@@ -37,11 +42,15 @@ valid AS (
 ),
 msgs AS (SELECT * FROM valid WHERE body IS NOT NULL)"""
 
-WORDS_CTE = DISTINCT_TEXT_CTE + r""",
+
+DISTINCT_TEXT_CTE = distinct_text_cte()
+TOPIC_TEXT_CTE = distinct_text_cte(f"topic = '{WORD_TOPIC}'")
+
+WORDS_CTE = TOPIC_TEXT_CTE + r""",
 words AS (
   SELECT message_id, publish_time,
          unnest(regexp_extract_all(body, '[\p{L}\p{N}_'']+')) AS word
-  FROM msgs WHERE topic = '""" + WORD_TOPIC + r"""'
+  FROM msgs
 )"""
 
 
@@ -92,9 +101,10 @@ def message_shards(spark: SparkSession, folder: str, shards: int = 5) -> DataFra
 
 MESSAGE_WINDOWS_SQL = r"""
 WITH w AS (
-  SELECT DISTINCT message_id,
-    make_timestamptz(epoch_us(publish_time) // 60000000 * 60000000) AS window_start
-  FROM text_messages
+  SELECT message_id, make_timestamptz(epoch_us(publish_time) // 60000000 * 60000000) AS window_start
+  FROM (SELECT *, row_number() OVER (PARTITION BY message_id
+          ORDER BY received_at, publish_time NULLS FIRST) AS rn FROM text_messages)
+  WHERE rn = 1
 )
 SELECT message_id, window_start, window_start + INTERVAL 1 MINUTE AS window_end,
        strftime(window_start AT TIME ZONE 'UTC', '%Y%m%dT%H%M%S') AS start_label,
@@ -305,7 +315,8 @@ def redelivery_report(spark: SparkSession, folder: str) -> DataFrame:
 GROCERY_OUTLET_SALES_SQL = r"""
 WITH firsts AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY received_at) AS rn
+    SELECT *, row_number() OVER (PARTITION BY message_id
+      ORDER BY received_at, payload NULLS FIRST, publish_time NULLS FIRST) AS rn
     FROM text_messages WHERE topic = 'grocery-feed') WHERE rn = 1
 ),
 b AS (SELECT TRY(decode(payload)) AS body FROM firsts),
@@ -397,3 +408,23 @@ def stratified_message_sample(spark: SparkSession, folder: str, fraction: float
          / F.lit(float(1 << 53)))
     return m.where(u < F.lit(fraction)).select(
         "message_id", "topic", "payload", "publish_time", "received_at")
+
+
+ARCHIVE_LINE_PARSE_SQL = "WITH" + DISTINCT_TEXT_CTE + r"""
+SELECT body, publish_time FROM msgs WHERE NOT contains(body, chr(10)) AND NOT contains(body, chr(13))
+"""
+
+
+def archive_line_parse(spark: SparkSession, folder: str, rejects: str | None = None) -> DataFrame:
+    """Read archive lines back into body and publish time (round-trip check).
+
+    The archive is built from the distinct decodable messages with
+    single-line bodies, exactly as the stream archive writes its lines;
+    lines that cannot be parsed are set aside.
+    """
+    msgs = mo.valid_distinct_messages(text_frame(spark, folder))
+    single = msgs.where(~F.col("body").rlike("[\\r\\n]"))
+    parsed, bad = mo.parse_archive_lines(mo.archive_lines(single))
+    out = rejects or new_run_folder(spark, "archive_line_rejects")
+    bad.write.mode("errorifexists").parquet(out)
+    return parsed

@@ -20,7 +20,12 @@ from flowtables.sources import tables
 
 # Reference decoding in DuckDB, independent of the Spark expressions.
 DECODE_CTE = r"""
-t AS (SELECT message_id, symbol, publish_time, received_at, TRY(decode(payload)) AS b64 FROM tick_messages),
+t AS (
+  SELECT message_id, symbol, publish_time, received_at, TRY(decode(payload)) AS b64,
+    row_number() OVER (PARTITION BY message_id
+      ORDER BY received_at, symbol NULLS FIRST, payload NULLS FIRST, publish_time NULLS FIRST) AS first_copy
+  FROM tick_messages
+),
 s1 AS (
   SELECT *, coalesce(regexp_matches(b64,
     '^(?:[A-Za-z0-9_-]{4})*(?:[A-Za-z0-9_-]{2}==|[A-Za-z0-9_-]{3}=)?$'), false) AS b64_ok FROM t
@@ -41,7 +46,7 @@ s4 AS (
   FROM s3
 ),
 decoded AS (
-  SELECT message_id, symbol, publish_time, received_at,
+  SELECT message_id, symbol, publish_time, received_at, first_copy = 1 AS is_first,
     CASE WHEN NOT b64_ok THEN 'base64' WHEN txt IS NULL THEN 'utf8' WHEN j IS NULL THEN 'json'
          WHEN ts IS NULL THEN 'timestamp' WHEN price IS NULL THEN 'price' END AS reason,
     ts, price
@@ -50,9 +55,8 @@ decoded AS (
 
 ACCEPTED_CTE = DECODE_CTE + r""",
 ticks AS (
-  SELECT message_id, symbol, ts AS timestamp, price AS stock_price, publish_time, received_at FROM (
-    SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY received_at) AS rn FROM decoded)
-  WHERE rn = 1 AND reason IS NULL
+  SELECT message_id, symbol, ts AS timestamp, price AS stock_price, publish_time, received_at
+  FROM decoded WHERE is_first AND reason IS NULL
 )"""
 
 
@@ -91,21 +95,26 @@ def tick_decode(spark: SparkSession, folder: str) -> DataFrame:
 TICK_REJECT_SUMMARY_SQL = "WITH" + DECODE_CTE + r"""
 SELECT CAST(publish_time AT TIME ZONE 'UTC' AS DATE) AS day, reason,
        CAST(count(DISTINCT message_id) AS BIGINT) AS messages
-FROM decoded WHERE reason IS NOT NULL GROUP BY ALL
+FROM decoded WHERE is_first AND reason IS NOT NULL GROUP BY ALL
 """
 
 
 def tick_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day of publish time and reason: distinct rejected messages."""
     firsts = mo.first_receipts(tick_frame(spark, folder).select(
-        "message_id", "payload", "publish_time", "received_at"))
+        "message_id", "symbol", "payload", "publish_time", "received_at"))
     d = decode_messages(firsts).where(F.col("reason").isNotNull())
     return d.groupBy(F.to_date("publish_time").alias("day"), "reason").agg(
         F.count(F.lit(1)).alias("messages"))
 
 
 TICK_COUNTS_PER_WINDOW_SQL = r"""
-WITH d AS (SELECT DISTINCT message_id, symbol, publish_time FROM tick_messages)
+WITH d AS (
+  SELECT message_id, symbol, publish_time FROM (
+    SELECT *, row_number() OVER (PARTITION BY message_id
+      ORDER BY received_at, symbol NULLS FIRST, publish_time NULLS FIRST) AS rn FROM tick_messages)
+  WHERE rn = 1
+)
 SELECT symbol, make_timestamptz(epoch_us(publish_time) // 60000000 * 60000000) AS window_start,
        make_timestamptz(epoch_us(publish_time) // 60000000 * 60000000 + 60000000) AS window_end,
        CAST(count(DISTINCT message_id) AS BIGINT) AS tick_count
