@@ -17,13 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def text_classifier(text_col: str, label_col: str, vocabulary: int = 1 << 16) -> Pipeline:
-    """Lower-cased white-space tokens plus position features (last word, last
-    two words) -> term counts over the training vocabulary (terms seen in at
-    least two rows) -> multinomial naive Bayes, trained in one aggregation pass.
+def text_features(text_col: str, vocabulary: int = 1 << 16) -> list:
+    """Stages: lower-cased white-space tokens plus position features (last
+    word, last two words) -> term counts over the training vocabulary.
 
     Tokens come from lower-casing and splitting at white-space runs, so case
-    and extra spaces cannot change a prediction.
+    and extra spaces cannot change the features.
     """
     tok = RegexTokenizer(inputCol=text_col, outputCol="__tokens", pattern=r"\s+", toLowercase=True)
     pos = SQLTransformer(statement=(
@@ -32,17 +31,23 @@ def text_classifier(text_col: str, label_col: str, vocabulary: int = 1 << 16) ->
         "concat('^2 ', coalesce(try_element_at(__tokens, -2), ''), ' ', "
         "coalesce(try_element_at(__tokens, -1), '')))) AS __terms FROM __THIS__"))
     tf = CountVectorizer(inputCol="__terms", outputCol="__features", vocabSize=vocabulary, minDF=2.0)
-    idx = StringIndexer(inputCol=label_col, outputCol="__label", handleInvalid="skip")
-    nb = NaiveBayes(featuresCol="__features", labelCol="__label", predictionCol="__pred",
-                    smoothing=0.5, modelType="multinomial")
-    return Pipeline(stages=[tok, pos, tf, idx, nb])
+    return [tok, pos, tf]
+
 
+def fit_text_classifier(train: DataFrame, text_col: str, label_col: str, out: str) -> PipelineModel:
+    """Fit text -> label; the returned model needs only ``text_col`` to score.
 
-def predicted_labels(model: PipelineModel, scored: DataFrame, out: str) -> DataFrame:
-    """Map the classifier's numeric prediction back to the training label."""
-    labels = model.stages[-2].labels
-    back = IndexToString(inputCol="__pred", outputCol=out, labels=labels)
-    return back.transform(scored)
+    Labels are indexed outside the pipeline, and the fitted pipeline ends with
+    a stage mapping the numeric prediction back to a training label in ``out``.
+    A multinomial naive Bayes model trains in one aggregation pass.
+    """
+    indexer = StringIndexer(inputCol=label_col, outputCol="__label", handleInvalid="skip").fit(train)
+    labelled = indexer.transform(train)
+    nb = NaiveBayes(featuresCol="__features", labelCol="__label", predictionCol="__pred",
+                    smoothing=0.5, modelType="multinomial")
+    fitted = Pipeline(stages=[*text_features(text_col), nb]).fit(labelled)
+    back = IndexToString(inputCol="__pred", outputCol=out, labels=indexer.labels)
+    return PipelineModel(stages=[*fitted.stages, back])
 
 
 def offer_percent(col: str) -> F.Column:

@@ -27,12 +27,12 @@ def description_category_classifier(spark: SparkSession, folder: str,
     """Predict individual_category from the description for held-out products."""
     p = tables.products(spark, folder).select("product_id", "description", "individual_category")
     train = p.where(~_holdout()).checkpoint()
-    model = learning.text_classifier("description", "individual_category").fit(train)
+    model = learning.fit_text_classifier(train, "description", "individual_category",
+                                         "predicted_category")
     path = model_path or new_run_folder(spark, "description_category_model")
     model.write().overwrite().save(path)
-    scored = PipelineModel.load(path).transform(p.where(_holdout()))
-    return learning.predicted_labels(model, scored, "predicted_category").select(
-        "product_id", "predicted_category")
+    scored = PipelineModel.load(path).transform(p.where(_holdout()).select("product_id", "description"))
+    return scored.select("product_id", "predicted_category")
 
 
 def rating_features(products: DataFrame) -> DataFrame:
