@@ -7,7 +7,7 @@ and a numeric 'stock_price'. The first failed check names the reject reason.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowtables.functions.text import is_valid_utf8
@@ -19,34 +19,38 @@ TICK_JSON_SCHEMA = "timestamp string, stock_price double"
 REASONS = ("base64", "utf8", "json", "timestamp", "price")
 
 
-def decode_tick(payload: Column) -> Column:
-    """Struct ``(reason, timestamp, stock_price)`` for one tick payload.
+def decode_ticks(df: DataFrame, payload: str = "payload") -> DataFrame:
+    """Add ``reason``, ``timestamp`` and ``stock_price`` decoded from ``payload``.
 
     ``reason`` is NULL for an accepted tick; otherwise the value columns are
-    NULL. Runs entirely as Spark SQL expressions.
+    NULL. Each step is its own column, so every parse runs once per row (a
+    single nested expression would repeat the JSON parse inside the
+    conditional branches, which Spark does not share).
     """
-    text64 = payload.cast("string")
-    b64_ok = text64.rlike(B64URL_STRICT)
-    raw = F.unbase64(F.translate(text64, "-_", "+/"))
-    utf8_ok = is_valid_utf8(raw)
-    text = raw.cast("string")
-    trimmed = F.trim(text)
-    obj_ok = (F.json_object_keys(text).isNotNull() & trimmed.startswith("{")
-              & trimmed.endswith("}"))
-    parsed = F.from_json(text, TICK_JSON_SCHEMA)
-    ts_text = parsed["timestamp"]
-    ts = F.when(ts_text.rlike(TICK_TIME_TEXT), ts_text.try_cast("timestamp"))
-    price = parsed["stock_price"]
+    text64 = F.col(payload).cast("string")
+    b64_ok = F.coalesce(text64.rlike(B64URL_STRICT), F.lit(False))
+    step = df.withColumn("__b64_ok", b64_ok).withColumn(
+        "__raw", F.when(F.col("__b64_ok"), F.try_to_binary(F.translate(text64, "-_", "+/"), F.lit("base64"))))
+    step = step.withColumn("__utf8_ok", F.coalesce(is_valid_utf8("__raw"), F.lit(False)))
+    step = step.withColumn("__text", F.when(F.col("__utf8_ok"), F.col("__raw").cast("string")))
+    trimmed = F.trim(F.col("__text"))
+    step = step.withColumn("__obj_ok", F.coalesce(
+        F.json_object_keys("__text").isNotNull() & trimmed.startswith("{") & trimmed.endswith("}"),
+        F.lit(False)))
+    step = step.withColumn("__json", F.when(F.col("__obj_ok"), F.from_json("__text", TICK_JSON_SCHEMA)))
+    ts_text = F.col("__json.timestamp")
+    step = step.withColumn("__ts", F.when(ts_text.rlike(TICK_TIME_TEXT), ts_text.try_cast("timestamp")))
+    price = F.col("__json.stock_price")
     price_ok = price.isNotNull() & ~F.isnan(price) & (F.abs(price) != F.lit(float("inf")))
-    reason = (F.when(~F.coalesce(b64_ok, F.lit(False)), F.lit("base64"))
-              .when(~utf8_ok, F.lit("utf8"))
-              .when(~F.coalesce(obj_ok, F.lit(False)), F.lit("json"))
-              .when(ts.isNull(), F.lit("timestamp"))
-              .when(~price_ok, F.lit("price")))
-    return F.struct(
-        reason.alias("reason"),
-        F.when(reason.isNull(), ts).alias("timestamp"),
-        F.when(reason.isNull(), price).alias("stock_price"))
+    reason = (F.when(~F.col("__b64_ok"), F.lit("base64"))
+              .when(~F.col("__utf8_ok"), F.lit("utf8"))
+              .when(~F.col("__obj_ok"), F.lit("json"))
+              .when(F.col("__ts").isNull(), F.lit("timestamp"))
+              .when(~F.coalesce(price_ok, F.lit(False)), F.lit("price")))
+    step = step.withColumn("reason", reason)
+    out = step.withColumn("timestamp", F.when(F.col("reason").isNull(), F.col("__ts"))) \
+              .withColumn("stock_price", F.when(F.col("reason").isNull(), price))
+    return out.drop("__b64_ok", "__raw", "__utf8_ok", "__text", "__obj_ok", "__json", "__ts")
 
 
 def encode_tick(ts: Column, price: Column, offset: str = "+05:30") -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtables.functions.codecs import decode_tick, encode_tick
+from flowtables.functions.codecs import decode_ticks, encode_tick
 from flowtables.functions.timefmt import seconds_between
 from flowtables.operators import messages as mo
 from flowtables.operators import series, sketches
@@ -62,8 +62,7 @@ ticks AS (
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add ``reason``, ``timestamp`` and ``stock_price`` to tick messages."""
-    d = messages.withColumn("__d", decode_tick(F.col("payload")))
-    return d.select(*[c for c in messages.columns], "__d.reason", "__d.timestamp", "__d.stock_price")
+    return decode_ticks(messages, "payload")
 
 
 def accepted_ticks(messages: DataFrame, drop_null_symbol: bool = True) -> DataFrame:

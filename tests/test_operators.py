@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from flowtables.functions.codecs import decode_tick
+from flowtables.functions.codecs import decode_ticks
 from flowtables.functions.text import normalize_space_lower, rstrip_space, words
 from flowtables.operators import feed as fo
 from flowtables.operators import keyed, messages as mo, series, sketches
@@ -199,7 +199,7 @@ def test_decode_tick_reasons(spark):
         "int_price": _b64(b'{"timestamp": "2024-03-04 05:30:25.100000+01:00", "stock_price": 7}'),
     }
     df = spark.createDataFrame([(k, bytearray(v)) for k, v in cases.items()], "k string, p binary")
-    got = {r.k: r.d for r in df.select("k", decode_tick(F.col("p")).alias("d")).collect()}
+    got = {r.k: r for r in decode_ticks(df, "p").collect()}
     assert got["ok"].reason is None and got["ok"].timestamp == dt.datetime(2024, 3, 4, 0, 0, 25, 469781)
     assert got["ok"].stock_price == 106.67546849587147
     assert got["nopad"].reason == "base64" and got["alphabet"].reason == "base64"
