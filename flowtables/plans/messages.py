@@ -16,6 +16,7 @@ from flowtables.functions.text import word_count_line
 from flowtables.functions.timefmt import seconds_between, utc_micros_text
 from flowtables.operators import messages as mo
 from flowtables.operators import sketches
+from flowtables.operators.partitioning import spread
 from flowtables.operators.grocery import GROCERY_HEADER, GROCERY_TOPIC, parse_grocery
 from flowtables.session import new_run_folder
 from flowtables.sinks.files import write_lines
@@ -75,7 +76,7 @@ FROM text_messages WHERE TRY(decode(payload)) IS NOT NULL
 def message_stamp(spark: SparkSession, folder: str, rejects: str | None = None) -> DataFrame:
     """Every stored copy as body text and UTC publish-time text; undecodable
     messages are set aside with their raw payload."""
-    good, bad = mo.decoded(text_frame(spark, folder))
+    good, bad = mo.decoded(spread(text_frame(spark, folder)))
     out = rejects or new_run_folder(spark, "message_stamp_rejects")
     bad.write.mode("errorifexists").parquet(out)
     return mo.stamp(good)

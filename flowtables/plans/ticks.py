@@ -15,6 +15,7 @@ from flowtables.functions.codecs import decode_ticks, encode_tick
 from flowtables.functions.timefmt import seconds_between
 from flowtables.operators import messages as mo
 from flowtables.operators import series, sketches
+from flowtables.operators.partitioning import spread
 from flowtables.session import new_run_folder
 from flowtables.sources import tables
 
@@ -87,7 +88,8 @@ SELECT message_id, symbol, publish_time, CASE WHEN reason IS NULL THEN ts END AS
 
 def tick_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored tick row decoded, with the first failed check as reason."""
-    d = decode_messages(tick_frame(spark, folder).select("message_id", "symbol", "payload", "publish_time"))
+    raw = spread(tick_frame(spark, folder).select("message_id", "symbol", "payload", "publish_time"))
+    d = decode_messages(raw)
     return d.select("message_id", "symbol", "publish_time", "timestamp", "stock_price", "reason")
 
 

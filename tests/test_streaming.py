@@ -110,5 +110,7 @@ def test_tick_ingest_reads_exported_ticks_once(spark, tmp_path):
     msgs.unionByName(msgs.limit(1)).coalesce(1).write.parquet(src)
     s = read_topic(spark, src, TICK_MESSAGES_SCHEMA).withColumn("__end_of_input", F.lit(False))
     jobs.stream_tick_ingest(s, out, chk, "1 hour").awaitTermination()
-    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{out}/ticks")
+                 .select("message_id", "symbol", "timestamp", "stock_price").collect())
     assert got == [("m1", "KVRA", T0, 100.25), ("m2", None, T0 + dt.timedelta(seconds=1), 99.0)]
+    assert spark.read.parquet(f"{out}/rejects").count() == 0
