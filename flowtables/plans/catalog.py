@@ -314,3 +314,11 @@ def catalog_routes(spark: SparkSession, folder: str, brand: str | None = None,
     out = output or new_run_folder(spark, "catalog_routes")
     write_routes(route_products(p, brand, prefix), out, fmt="parquet")
     return spark.read.parquet(out).select(F.col("route").cast("string"), "product_id")
+
+
+def near_duplicate_descriptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Products whose descriptions are near copies (Jaccard >= 0.8 of word
+    sets), clustered through chains of near copies."""
+    from flowtables.operators.similarity import near_duplicate_clusters
+    p = tables.products(spark, folder).select("product_id", "description")
+    return near_duplicate_clusters(p, "product_id", "description")

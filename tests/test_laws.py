@@ -247,3 +247,58 @@ def test_return_forecast_scores_ticks(spark, sf001, tmp_path):
     f = models.tick_return_forecast(spark, sf001, model_path=str(tmp_path / "ar"))
     rows = f.limit(100).collect()
     assert rows and all(math.isfinite(r.forecast) for r in rows)
+
+
+def _brute_force_clusters(folder):
+    """All-pairs Jaccard over word sets plus union-find, in plain Python."""
+    import collections
+    import pandas as pd
+    df = pd.read_parquet(os.path.join(folder, "products.parquet"))
+    sets = {pid: frozenset(d.lower().split()) for pid, d in zip(df.product_id, df.description)}
+    ids = [i for i in sets if sets[i]]
+    parent = {i: i for i in ids}
+
+    def find(i):
+        while parent[i] != i:
+            parent[i] = parent[parent[i]]
+            i = parent[i]
+        return i
+    by_len = collections.defaultdict(list)
+    for i in ids:
+        by_len[len(sets[i])].append(i)
+    for i in ids:
+        a = sets[i]
+        for n in range(len(a), int(len(a) / 0.8) + 1):
+            for j in by_len.get(n, []):
+                if n == len(a) and j <= i:
+                    continue
+                b = sets[j]
+                inter = len(a & b)
+                if 5 * inter >= 4 * (len(a) + len(b) - inter):
+                    parent[find(i)] = find(j)
+    comp = collections.defaultdict(list)
+    for i in ids:
+        comp[find(i)].append(i)
+    return {m: (min(ms), len(ms)) for ms in comp.values() if len(ms) >= 2 for m in ms}
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_near_duplicate_clusters_equal_brute_force(spark, which, request):
+    from flowtables.plans.catalog import near_duplicate_descriptions
+    folder = request.getfixturevalue(which)
+    got = {r.product_id: (r.cluster_id, r.cluster_size)
+           for r in near_duplicate_descriptions(spark, folder).collect()}
+    assert got == _brute_force_clusters(folder)
+
+
+def test_near_duplicates_chain_and_long_texts(spark):
+    from flowtables.operators.similarity import near_duplicate_clusters
+    base = "a b c d e f g h"
+    long = " ".join(f"w{i}" for i in range(25))
+    # Made-up descriptions for the test: a chain (1-2-3) whose ends are not
+    # near copies, a case/space variant, an unrelated text, long near copies.
+    rows = [(1, base), (2, base + " i"), (3, base + " i j"), (4, "A  B c d e f g h"), (5, "x y z"),
+            (6, long), (7, long + " extra"), (8, ""), (9, "   ")]
+    df = spark.createDataFrame(rows, "id long, d string")
+    got = {r.id: (r.cluster_id, r.cluster_size) for r in near_duplicate_clusters(df, "id", "d").collect()}
+    assert got == {1: (1, 4), 2: (1, 4), 3: (1, 4), 4: (1, 4), 6: (6, 2), 7: (6, 2)}
