@@ -34,7 +34,7 @@ def exclude_keys(df: DataFrame, keys: DataFrame, on: str,
     Repeated keys change nothing.
     """
     key_col = key_col or on
-    k = keys.select(F.col(key_col).alias("__key")).where(F.col("__key").isNotNull()).distinct()
+    k = keys.select(F.col(key_col).alias("__key")).where(F.col("__key").isNotNull())
     return df.join(broadcast_if_small(k), F.col(on) == F.col("__key"), "left_anti")
 
 

@@ -66,11 +66,24 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return decode_ticks(messages, "payload")
 
 
+FIRST_COPY_COLUMNS = ["message_id", "symbol", "payload", "publish_time", "received_at",
+                      "reason", "timestamp", "stock_price"]
+
+
+def decoded_first_copies(messages: DataFrame) -> DataFrame:
+    """Every message once (its earliest receipt), decoded.
+
+    Rows are decoded before the first-copy aggregate: a later filter on the
+    decode result then stays above the aggregate, whereas a filter over the
+    decode projections would be pushed into them and repeat the parse.
+    """
+    raw = spread(messages.select("message_id", "symbol", "payload", "publish_time", "received_at"))
+    return mo.first_receipts(decode_messages(raw), FIRST_COPY_COLUMNS)
+
+
 def accepted_ticks(messages: DataFrame, drop_null_symbol: bool = True) -> DataFrame:
     """Decoded ticks, each message_id once (its earliest receipt)."""
-    firsts = mo.first_receipts(messages.select("message_id", "symbol", "payload",
-                                               "publish_time", "received_at"))
-    d = decode_messages(firsts).where(F.col("reason").isNull())
+    d = decoded_first_copies(messages).where(F.col("reason").isNull())
     if drop_null_symbol:
         d = d.where(F.col("symbol").isNotNull())
     return d.select("message_id", "symbol", "timestamp", "stock_price", "publish_time", "received_at")
@@ -102,9 +115,7 @@ FROM decoded WHERE is_first AND reason IS NOT NULL GROUP BY ALL
 
 def tick_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day of publish time and reason: distinct rejected messages."""
-    firsts = mo.first_receipts(tick_frame(spark, folder).select(
-        "message_id", "symbol", "payload", "publish_time", "received_at"))
-    d = decode_messages(firsts).where(F.col("reason").isNotNull())
+    d = decoded_first_copies(tick_frame(spark, folder)).where(F.col("reason").isNotNull())
     return d.groupBy(F.to_date("publish_time").alias("day"), "reason").agg(
         F.count(F.lit(1)).alias("messages"))
 
