@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowtables.functions.text import strip_one_cr
+from flowtables.operators.partitioning import with_computed
 
 FEED_HEADER = ("Product_id,BrandName,Category,Individual_category,category_by_Gender,"
                "Description,DiscountPrice (in Rs),OriginalPrice (in Rs),DiscountOffer,"
@@ -90,7 +91,7 @@ def csv_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     ratings. Empty text fields become NULL; text is not trimmed.
     Returns ``(accepted, rejected)``; rejected keeps file_name, line_no, line.
     """
-    parsed = lines.withColumn("__f", csv_fields(F.col("line")))
+    parsed = with_computed(lines, csv_fields(F.col("line")), "__f")
     ok = _record_ok(F.col("__f"))
     flagged = parsed.withColumn("__ok", F.coalesce(ok, F.lit(False)))
     accepted = flagged.where("__ok").select(

@@ -9,7 +9,8 @@ have enough partitions are returned unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
@@ -19,3 +20,15 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+def with_computed(df: DataFrame, expr: Column, name: str) -> DataFrame:
+    """Add ``expr`` as column ``name``, evaluated exactly once per row.
+
+    Filters written after an expensive projection are pushed into it by the
+    optimizer, which then evaluates the expression inside the filter and again
+    in the projection (and repeatedly inside short-circuit conditions). A
+    one-element ``explode`` is a generator the optimizer does not inline, so
+    later filters and projections only read the computed value.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
