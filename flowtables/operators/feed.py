@@ -138,3 +138,25 @@ def latest_record_per_product(records: DataFrame, cols: list[str]) -> DataFrame:
                       F.col("__w.line_no").alias("line_no"),
                       *[F.col("__w.r")[c].alias(c) for c in cols if c != "product_id"],
                       "records")
+
+
+def reject_reason(fields: Column, line: Column) -> Column:
+    """Why a data line is not an acceptable feed record (NULL when it is).
+
+    Checked in order: 'blank', 'field_count' (not 11 CSV fields), then the
+    whole numbers 'product_id', 'original_price', 'reviews', then
+    'discount_price' and 'ratings' (empty or a number).
+    """
+    def fld(i: int) -> Column:
+        return F.get(fields, i)
+
+    def whole(i: int) -> Column:
+        return F.coalesce(_is_whole(fld(i)) & fld(i).try_cast("bigint").isNotNull(), F.lit(False))
+
+    return (F.when(line == "", F.lit("blank"))
+            .when(F.size(fields) != 11, F.lit("field_count"))
+            .when(~whole(0), F.lit("product_id"))
+            .when(~whole(7), F.lit("original_price"))
+            .when(~whole(10), F.lit("reviews"))
+            .when(~((fld(6) == "") | whole(6)), F.lit("discount_price"))
+            .when(~F.coalesce((fld(9) == "") | _is_decimal(fld(9)), F.lit(False)), F.lit("ratings")))

@@ -322,3 +322,24 @@ def near_duplicate_descriptions(spark: SparkSession, folder: str) -> DataFrame:
     from flowtables.operators.similarity import near_duplicate_clusters
     p = tables.products(spark, folder).select("product_id", "description")
     return near_duplicate_clusters(p, "product_id", "description")
+
+
+BRAND_DISCOUNT_DEPTH_SQL = "WITH" + SURVIVORS_CTE + r"""
+SELECT brand_name, CAST(count(*) AS BIGINT) AS products,
+  CAST(count(discount_price) AS BIGINT) AS discounted,
+  avg(1 - discount_price / nullif(original_price, 0)) AS mean_discount_share,
+  max(1 - discount_price / nullif(original_price, 0)) AS max_discount_share
+FROM survivors GROUP BY brand_name
+"""
+
+
+def brand_discount_depth(spark: SparkSession, folder: str) -> DataFrame:
+    """Per surviving brand: products, discounted products, and the mean and
+    largest discount share (1 - discount price / list price) among them."""
+    survivors = surviving_products(
+        tables.products(spark, folder).select("brand_name", "original_price", "discount_price"),
+        tables.brand_blocklist(spark, folder))
+    share = F.lit(1.0) - F.try_divide(F.col("discount_price"), F.col("original_price"))
+    return survivors.groupBy("brand_name").agg(
+        F.count(F.lit(1)).alias("products"), F.count("discount_price").alias("discounted"),
+        F.avg(share).alias("mean_discount_share"), F.max(share).alias("max_discount_share"))

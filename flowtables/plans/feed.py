@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from flowtables.functions.text import strip_one_cr
 from flowtables.operators import feed as fo
 from flowtables.operators import keyed
+from flowtables.operators.partitioning import with_computed
 from flowtables.plans.catalog import BLOCKLIST_KEYS_CTE, blocklist_key_frame
 from flowtables.session import new_run_folder
 from flowtables.sinks.files import replace_folder_table, write_routes
@@ -425,3 +426,34 @@ def brand_table_load(spark: SparkSession, folder: str, brand: str | None = None,
     path = table_path or new_run_folder(spark, "brand_table")
     replace_folder_table(brand_rows(lines, blocklist, brand), path)
     return spark.read.parquet(path)
+
+
+FEED_REJECTS_BY_REASON_SQL = "WITH" + CSV_RECORDS_CTE + r"""
+SELECT file_name, reason, CAST(count(*) AS BIGINT) AS lines FROM (
+  SELECT file_name,
+    CASE WHEN line = '' THEN 'blank'
+         WHEN len(f) <> 11 THEN 'field_count'
+         WHEN NOT coalesce(regexp_matches(f[1], '^[+-]?[0-9]+$') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL, false)
+           THEN 'product_id'
+         WHEN NOT coalesce(regexp_matches(f[8], '^[+-]?[0-9]+$') AND TRY_CAST(f[8] AS BIGINT) IS NOT NULL, false)
+           THEN 'original_price'
+         WHEN NOT coalesce(regexp_matches(f[11], '^[+-]?[0-9]+$') AND TRY_CAST(f[11] AS BIGINT) IS NOT NULL, false)
+           THEN 'reviews'
+         WHEN NOT (f[7] = '' OR coalesce(regexp_matches(f[7], '^[+-]?[0-9]+$')
+                                         AND TRY_CAST(f[7] AS BIGINT) IS NOT NULL, false))
+           THEN 'discount_price'
+         WHEN NOT (f[10] = '' OR regexp_matches(f[10], '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'))
+           THEN 'ratings'
+    END AS reason
+  FROM parsed)
+WHERE reason IS NOT NULL GROUP BY file_name, reason
+"""
+
+
+def feed_rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered file and reject reason, the number of rejected data lines,
+    so a vendor can be told what to fix."""
+    lines = with_computed(feed_line_frame(spark, folder), fo.csv_fields(F.col("line")), "__f")
+    reasons = lines.select("file_name", fo.reject_reason(F.col("__f"), F.col("line")).alias("reason"))
+    return (reasons.where(F.col("reason").isNotNull())
+            .groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("lines")))

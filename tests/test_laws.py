@@ -302,3 +302,10 @@ def test_near_duplicates_chain_and_long_texts(spark):
     df = spark.createDataFrame(rows, "id long, d string")
     got = {r.id: (r.cluster_id, r.cluster_size) for r in near_duplicate_clusters(df, "id", "d").collect()}
     assert got == {1: (1, 4), 2: (1, 4), 3: (1, 4), 4: (1, 4), 6: (6, 2), 7: (6, 2)}
+
+
+def test_reject_reasons_cover_exactly_the_rejected_lines(spark, sf001):
+    from flowtables.plans import feed
+    _, rejected = feed.feed_records(spark, sf001)
+    total = feed.feed_rejects_by_reason(spark, sf001).agg(F.sum("lines")).first()[0]
+    assert total == rejected.count()

@@ -19,6 +19,8 @@ BATCH_JOBS = [
     (catalog.brand_name_variants, catalog.BRAND_NAME_VARIANTS_SQL),
     (catalog.category_rating_summary, catalog.CATEGORY_RATING_SUMMARY_SQL),
     (catalog.catalog_routes, catalog.CATALOG_ROUTES_SQL),
+    (catalog.brand_discount_depth, catalog.BRAND_DISCOUNT_DEPTH_SQL),
+    (feed.feed_rejects_by_reason, feed.FEED_REJECTS_BY_REASON_SQL),
     (feed.feed_data_lines, feed.FEED_DATA_LINES_SQL),
     (feed.feed_split_fields, feed.FEED_SPLIT_FIELDS_SQL),
     (feed.feed_field_validation, feed.FEED_FIELD_VALIDATION_SQL),
