@@ -52,5 +52,10 @@ def word_count_line(word: Column | str, count: Column | str) -> Column:
     return F.concat(_c(word), F.lit(": "), _c(count).cast("string"))
 
 
+def format_lines(template: str, *cols: Column | str) -> Column:
+    """Render columns into text with a printf-style template, e.g. '%s: %d'."""
+    return F.format_string(template, *[_c(c) for c in cols])
+
+
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col

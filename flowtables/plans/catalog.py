@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from flowtables.functions.text import normalize_space_lower, rstrip_space
 from flowtables.operators import keyed
+from flowtables.operators.records import route
 from flowtables.session import new_run_folder, use_utc
 from flowtables.sinks.files import write_routes
 from flowtables.sources import tables
@@ -284,10 +285,9 @@ def top_brand(products: DataFrame, blocklist: DataFrame | None = None) -> str:
 
 def route_products(products: DataFrame, brand: str, prefix: str = "Women") -> DataFrame:
     """Route each product to 'brand' or 'default', and also to 'women'."""
-    main = F.when(F.col("brand_name") == F.lit(brand), F.lit("brand")).otherwise(F.lit("default"))
-    extra = F.when(F.col("category_by_gender").startswith(F.lit(prefix)), F.lit("women"))
-    return products.select(F.explode(F.array_compact(F.array(main, extra))).alias("route"),
-                           "product_id")
+    routed = route(products, {"brand": F.col("brand_name") == F.lit(brand)}, "default",
+                   {"women": F.col("category_by_gender").startswith(F.lit(prefix))})
+    return routed.select("route", "product_id")
 
 
 CATALOG_ROUTES_SQL = r"""

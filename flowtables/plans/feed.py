@@ -16,6 +16,7 @@ from flowtables.functions.text import strip_one_cr
 from flowtables.operators import feed as fo
 from flowtables.operators import keyed
 from flowtables.operators.partitioning import with_computed
+from flowtables.operators.records import route
 from flowtables.plans.catalog import BLOCKLIST_KEYS_CTE, blocklist_key_frame
 from flowtables.session import new_run_folder
 from flowtables.sinks.files import replace_folder_table, write_routes
@@ -358,10 +359,9 @@ def route_feed_lines(lines: DataFrame, blocklist: DataFrame, brand: str,
     f = fo.split_fields(lines.where(F.col("line") != ""))
     f = f.withColumn("__brand", F.get("fields", 1))
     kept = keyed.exclude_keys(f, blocklist_key_frame(blocklist), "__brand", "brand_name")
-    main = F.when(F.col("__brand") == F.lit(brand), F.lit("brand")).otherwise(F.lit("other"))
-    extra = F.when(F.get("fields", 4).startswith(F.lit(prefix)), F.lit("women"))
-    return kept.select(F.explode(F.array_compact(F.array(main, extra))).alias("route"),
-                       "file_name", "line_no", "line")
+    routed = route(kept, {"brand": F.col("__brand") == F.lit(brand)}, "other",
+                   {"women": F.get("fields", 4).startswith(F.lit(prefix))})
+    return routed.select("route", "file_name", "line_no", "line")
 
 
 def routed_feed_export(spark: SparkSession, folder: str, brand: str | None = None,

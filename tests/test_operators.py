@@ -227,3 +227,19 @@ def test_approx_distinct_is_exact_for_small_groups(spark):
     df = spark.createDataFrame(rows, "g int, v string")
     got = {r.g: r.n for r in df.groupBy("g").agg(sketches.approx_distinct("v").alias("n")).collect()}
     assert got == {g: g for g in range(1, 60, 7)}
+
+
+def test_route_exclusive_cases_and_overlapping_copies(spark):
+    from flowtables.operators.records import route
+    df = spark.createDataFrame([(1, "Roadster", "Women"), (2, "Other", "Men"), (3, None, "Women"),
+                                (4, "Roadster", None)], "id int, brand string, gender string")
+    out = route(df, {"brand": F.col("brand") == "Roadster"}, "default",
+                {"women": F.col("gender").startswith("Women")})
+    got = sorted((r.route, r.id) for r in out.collect())
+    assert got == [("brand", 1), ("brand", 4), ("default", 2), ("default", 3), ("women", 1), ("women", 3)]
+
+
+def test_format_lines(spark):
+    from flowtables.functions.text import format_lines
+    df = spark.createDataFrame([("katy", 3)], "w string, n long")
+    assert df.select(format_lines("%s: %d", "w", "n")).first()[0] == "katy: 3"

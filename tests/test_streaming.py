@@ -114,3 +114,14 @@ def test_tick_ingest_reads_exported_ticks_once(spark, tmp_path):
                  .select("message_id", "symbol", "timestamp", "stock_price").collect())
     assert got == [("m1", "KVRA", T0, 100.25), ("m2", None, T0 + dt.timedelta(seconds=1), 99.0)]
     assert spark.read.parquet(f"{out}/rejects").count() == 0
+
+
+def test_stream_lines_and_messages_sinks(spark, tmp_path):
+    src, lines, msgs = (str(tmp_path / n) for n in ("src", "lines", "msgs"))
+    _land(spark, src, [_msg(1, "katy", 1)])
+    s = read_topic(spark, src, TEXT_MESSAGES_SCHEMA).select(
+        F.col("payload").cast("string").alias("line"), "message_id")
+    jobs.write_stream_lines(s, lines, str(tmp_path / "c1")).awaitTermination()
+    jobs.write_messages(s, msgs, str(tmp_path / "c2"), keep=("message_id",)).awaitTermination()
+    assert [r.value for r in spark.read.text(lines).collect()] == ["katy"]
+    assert [bytes(r.payload) for r in spark.read.parquet(msgs).collect()] == [b"katy"]
