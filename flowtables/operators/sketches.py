@@ -12,7 +12,7 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # log2 of the HLL register count; 14 gives about 0.8% relative error.
@@ -73,7 +73,10 @@ def heavy_hitters(df: DataFrame, group: str, item: str, epsilon: float = 0.001)
 
     schema = f"{group} {gtype}, {item} string, n long, total long"
     parts = df.select(group, item).mapInPandas(summarize, schema)
-    totals = parts.groupBy(group).agg(F.sum("total").alias("total"))
-    est = (parts.where(F.col(item).isNotNull()).groupBy(group, item)
-           .agg(F.sum("n").alias("estimated_count")))
-    return est.join(totals, group)
+    # One aggregate over the (small) summaries: item rows carry counts, and a
+    # NULL-item row per task and group carries that task's exact total.
+    merged = parts.groupBy(group, item).agg(F.sum("n").alias("estimated_count"),
+                                            F.sum("total").alias("task_total"))
+    per_group = Window.partitionBy(group)
+    return (merged.withColumn("total", F.sum("task_total").over(per_group))
+            .where(F.col(item).isNotNull()).select(group, item, "estimated_count", "total"))
