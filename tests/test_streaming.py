@@ -125,3 +125,26 @@ def test_stream_lines_and_messages_sinks(spark, tmp_path):
     jobs.write_messages(s, msgs, str(tmp_path / "c2"), keep=("message_id",)).awaitTermination()
     assert [r.value for r in spark.read.text(lines).collect()] == ["katy"]
     assert [bytes(r.payload) for r in spark.read.parquet(msgs).collect()] == [b"katy"]
+
+
+def test_broker_records_project_to_messages(spark):
+    from flowtables.streaming.source import broker_to_messages
+    # Made-up broker records for the test.
+    rows = [("word-lines", 3, 17, bytearray(b"katy"), T0)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, value binary, timestamp timestamp")
+    r = broker_to_messages(df).first()
+    assert (r.message_id, r.topic, bytes(r.payload), r.publish_time) == ("word-lines/3/17", "word-lines", b"katy", T0)
+    assert r.received_at is not None
+
+
+def test_read_messages_from_json_files(spark, tmp_path):
+    from flowtables.streaming.source import read_messages
+    folder = tmp_path / "topic"
+    folder.mkdir()
+    (folder / "m.json").write_text('{"message_id": "1", "topic": "t", "publish_time": "2024-03-04T10:00:00Z"}\n')
+    s = read_messages(spark, "json", TEXT_MESSAGES_SCHEMA, str(folder))
+    out = str(tmp_path / "out")
+    q = (s.writeStream.format("parquet").option("path", out).option("checkpointLocation", str(tmp_path / "c"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert [r.message_id for r in spark.read.parquet(out).collect()] == ["1"]
