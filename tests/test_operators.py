@@ -243,3 +243,22 @@ def test_format_lines(spark):
     from flowtables.functions.text import format_lines
     df = spark.createDataFrame([("katy", 3)], "w string, n long")
     assert df.select(format_lines("%s: %d", "w", "n")).first()[0] == "katy: 3"
+
+
+def test_spread_only_when_partitions_are_few(spark):
+    from flowtables.operators.partitioning import spread
+    many = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism)
+    assert spread(many) is many
+    one = spark.range(0, 1000, numPartitions=1)
+    spread_one = spread(one)
+    assert spread_one.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert spread_one.count() == 1000
+
+
+def test_with_computed_keeps_rows_and_values(spark):
+    from flowtables.operators.partitioning import with_computed
+    df = spark.createDataFrame([("a,b",), ("",), (None,)], "s string")
+    out = with_computed(df, F.split("s", ","), "parts").where(F.size("parts") >= 1)
+    got = sorted((r.s or "", r.parts) for r in out.collect())
+    assert got == [("", [""]), ("a,b", ["a", "b"])]
+    assert with_computed(df, F.split("s", ","), "parts").count() == 3
