@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from flowtables.session import use_utc
+
 PRODUCTS_SCHEMA = T.StructType([
     T.StructField("product_id", T.LongType()),
     T.StructField("brand_name", T.StringType()),
@@ -53,7 +55,12 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Batch read of one stored table."""
+    """Batch read of one stored table.
+
+    Jobs render days, hours and time texts in UTC, so the session time zone
+    is pinned to UTC when a job starts reading.
+    """
+    use_utc(spark)
     return spark.read.parquet(table_path(folder, name))
 
 
