@@ -77,3 +77,11 @@ def test_batch_job_matches_sql_on_odd_rows(spark, odd, job, sql):
 @pytest.mark.parametrize("job,sql", STREAM_JOBS, ids=[j.__name__ for j, _ in STREAM_JOBS])
 def test_stream_job_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sql, sf001)
+
+
+def test_jobs_render_utc_from_a_non_utc_session(spark, sf001):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same(messages.message_stamp(spark, sf001), messages.MESSAGE_STAMP_SQL, sf001)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
