@@ -7,19 +7,16 @@ Candidates come from *deletion signatures*: if J(A,B) >= t then S = A∩B is
 reachable from A by deleting at most d(|A|) = |A| - ceil(t·|A|) tokens, and
 likewise from B. Every set emits its subsets with up to d deletions; near
 copies meet in the group of their intersection S. Inside a group each member
-has extras X = A \\ S, and two members whose extras are disjoint are near
-copies exactly when den·|S| >= num·(|S| + |X_A| + |X_B|). Each group links its
-members to one hub (least extras, then least id) instead of pairing them:
-
-* if the hub is S itself (no extras), every member with few enough extras is
-  a near copy of the hub, and any qualifying pair is joined through it;
-* if the group allows at most two extras in total, only single-extra members
-  can pair, their extras are distinct tokens, and all of them link to the hub.
-
-Groups that allow three or more extras and lack S itself (signatures of 12+
-tokens) verify their candidate pairs directly. Very long sets, which would
-emit too many signatures, are matched among themselves by rarest-first
-prefix filtering (a long set can only be near another long one).
+has extras X = A \\ S, and two members are near copies whenever
+den·|S| >= num·(|S| + |X_A| + |X_B|): shared extras only raise the
+similarity. The bound depends on the extras' sizes alone, so each group links
+its members to one hub (least extras, then least id) instead of pairing them:
+any pair within the bound has both members within it of the hub too. No group
+ever emits its pairs.
+
+Very long sets, which would emit too many signatures, are matched among
+themselves by rarest-first prefix filtering (a long set can only be near
+another long one) and verified pair by pair.
 """
 
 from __future__ import annotations
@@ -62,7 +59,7 @@ def _short_edges(sets: DataFrame, num: int, den: int, spark: SparkSession) -> Da
     sizes = [r.n for r in sets.select("n").distinct().collect()]
     dels = broadcast_if_small(_deletion_table(spark, sizes, num, den))
     sig = (sets.join(dels, "n")
-           .select("rep", "tokens", "n",
+           .select("rep", "n",
                    F.filter("tokens", lambda t, i: ~F.array_contains(F.col("del"), i)).alias("sig"))
            .withColumn("x", F.col("n") - F.size("sig")))
     # The largest total of extras a near pair may have inside the group of S.
@@ -70,19 +67,10 @@ def _short_edges(sets: DataFrame, num: int, den: int, spark: SparkSession) -> Da
     sig = sig.withColumn("m", allowed).where(F.col("x") <= F.col("m"))
     hubs = sig.groupBy("sig").agg(F.min(F.struct("x", "rep")).alias("hub"))
     linked = sig.join(hubs, "sig")
-    hub_x, hub_rep = F.col("hub.x"), F.col("hub.rep")
-    via_hub = (((hub_x == 0) & (F.col("x") <= F.col("m")))
-               | ((hub_x >= 1) & (F.col("m") <= 2) & (F.col("x") + hub_x <= F.col("m"))))
-    star = linked.where(via_hub & (F.col("rep") != hub_rep)).select(
-        F.col("rep").alias("a"), hub_rep.alias("b"))
-    # Groups allowing 3+ extras without S itself: verify candidate pairs.
-    rest = linked.where((hub_x >= 1) & (F.col("m") >= 3)).select("sig", "rep", "tokens")
-    pairs = (rest.alias("l").join(rest.alias("r"), "sig")
-             .where(F.col("l.rep") < F.col("r.rep"))
-             .select(F.col("l.rep").alias("a"), F.col("r.rep").alias("b"),
-                     F.col("l.tokens").alias("ta"), F.col("r.tokens").alias("tb")))
-    checked = pairs.where(_jaccard_ok("ta", "tb", num, den)).select("a", "b")
-    return star.unionByName(checked)
+    # x + hub.x <= m proves a near copy; the hub has the fewest extras, so
+    # both members of any pair within the bound are linked to it.
+    near_hub = (F.col("x") + F.col("hub.x") <= F.col("m")) & (F.col("rep") != F.col("hub.rep"))
+    return linked.where(near_hub).select(F.col("rep").alias("a"), F.col("hub.rep").alias("b"))
 
 
 def _long_edges(sets: DataFrame, freq: DataFrame, num: int, den: int) -> DataFrame:

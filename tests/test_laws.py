@@ -309,3 +309,40 @@ def test_reject_reasons_cover_exactly_the_rejected_lines(spark, sf001):
     _, rejected = feed.feed_records(spark, sf001)
     total = feed.feed_rejects_by_reason(spark, sf001).agg(F.sum("lines")).first()[0]
     assert total == rejected.count()
+
+
+def test_near_duplicates_with_many_extras_equal_brute_force(spark):
+    import collections
+    import random
+    from flowtables.operators.similarity import near_duplicate_clusters
+    rng = random.Random(7)
+    core = [f"c{i}" for i in range(12)]
+    spare = [f"x{i}" for i in range(10)]
+    # Made-up texts for the test: 12-14 shared words plus up to four extras
+    # from a small pool, so groups of large intersections hold members with
+    # overlapping and disjoint extras alike.
+    rows = []
+    for i in range(1, 121):
+        words = rng.sample(core, rng.randint(10, 12)) + rng.sample(spare, rng.randint(0, 4))
+        rng.shuffle(words)
+        rows.append((i, " ".join(words)))
+    sets = {i: frozenset(t.split()) for i, t in rows}
+    parent = {i: i for i in sets}
+
+    def find(i):
+        while parent[i] != i:
+            parent[i] = parent[parent[i]]
+            i = parent[i]
+        return i
+    for i in sets:
+        for j in sets:
+            a, b = sets[i], sets[j]
+            if i < j and 5 * len(a & b) >= 4 * len(a | b):
+                parent[find(i)] = find(j)
+    comp = collections.defaultdict(list)
+    for i in sets:
+        comp[find(i)].append(i)
+    want = {m: (min(ms), len(ms)) for ms in comp.values() if len(ms) >= 2 for m in ms}
+    df = spark.createDataFrame(rows, "id long, d string")
+    got = {r.id: (r.cluster_id, r.cluster_size) for r in near_duplicate_clusters(df, "id", "d").collect()}
+    assert got == want
