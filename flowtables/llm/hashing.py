@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so that powers of it can be undone
 UNDO = np.uint64(pow(int(BASE), -1, 1 << 64))
@@ -27,8 +28,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 def slices(texts: pa.Array) -> Iterator[pa.Array]:
     """Runs of texts of about ``SLICE_BYTES``; a longer text comes alone."""
-    ends = np.cumsum(np.fromiter((0 if n is None else n for n in pa.compute.binary_length(texts).to_pylist()),
-                                 np.int64, len(texts)))
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     at = 0
     while at < len(texts):
         before = ends[at - 1] if at else 0

@@ -8,15 +8,15 @@ from __future__ import annotations
 
 import os
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtables.llm import bpe, merkle
 from flowtables.llm.decontaminate import contaminated, find_passages
 from flowtables.llm.importance import resample
+from flowtables.llm.jaccard_join import linked_classes
 from flowtables.llm.language import identify_language, learn_profiles
+from flowtables.llm.line_dedup import drop_repeated_lines
 from flowtables.llm.shared import read_corpus, with_offsets
 from flowtables.llm.sharding import assign_shards
 from flowtables.llm.token_files import read_token_files, write_token_files
@@ -138,3 +138,14 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
                        F.col("made.own").alias("fingerprint"), F.col("made.edited").alias("edited_fingerprint"),
                        merkle.likeness(F.col("made.own"), F.col("made.edited")).alias("near_edited"),
                        merkle.likeness(F.col("made.own"), F.col("next_fingerprint")).alias("near_next"))
+
+
+def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near copies (nine tenths of their word triples in common)."""
+    return linked_classes(read_corpus(spark, folder), "doc_id", "text")
+
+
+def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that an earlier one has already, or nearly has."""
+    docs = read_corpus(spark, folder).select("doc_id", "text")
+    return drop_repeated_lines(docs, "doc_id", "text")
