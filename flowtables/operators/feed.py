@@ -26,8 +26,8 @@ FEED_FIELDS = [
     ("discount_offer", "string"), ("ratings", "double"), ("reviews", "bigint"),
 ]
 
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # One CSV field after a separator: a quoted field (doubled quotes inside,
 # anything up to the next comma after the closing quote), a quoted field left

@@ -76,7 +76,7 @@ def label_windows(df: DataFrame, start: str = "window_start", end: str = "window
     return df.withColumn("start_label", window_label(start)).withColumn("end_label", window_label(end))
 
 
-ARCHIVE_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}$"
+ARCHIVE_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}\z"
 
 
 def archive_lines(messages: DataFrame) -> DataFrame:

@@ -47,13 +47,14 @@ def rebase(df: DataFrame, key: str, order: Sequence[str], value: str,
            start: float = 100.0, out: str = "price_index") -> DataFrame:
     """Index each series to ``start`` at its first row: start * value / first.
 
-    This equals compounding the row-to-row ratios. The first value per key
+    This equals compounding the row-to-row ratios. A series that starts at 0
+    has no index (NULL). The first value per key
     is an aggregate (partially combined, so a hot key is cheap) joined back.
     """
     first = df.groupBy(key).agg(
         F.min(F.struct(*order, F.col(value).alias("__v")))["__v"].alias("__first"))
     return (df.join(first, key)
-            .withColumn(out, F.lit(start) * F.col(value) / F.col("__first"))
+            .withColumn(out, F.try_divide(F.lit(start) * F.col(value), F.col("__first")))
             .drop("__first"))
 
 

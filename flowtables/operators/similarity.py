@@ -116,6 +116,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
         cur, changed, digest = nxt, nxt_digest != digest, nxt_digest
         if not changed:
             break
+    else:
+        raise RuntimeError(f"components are still growing after {max_rounds} rounds")
     star = cur.groupBy("v").agg(F.min("u").alias("label"))
     return (nodes.join(star, nodes["node"] == star["v"], "left")
             .select("node", F.coalesce(F.least("label", "node"), F.col("node")).alias("label")))

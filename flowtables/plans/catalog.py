@@ -312,8 +312,9 @@ def catalog_routes(spark: SparkSession, folder: str, brand: str | None = None,
     p = tables.products(spark, folder).select("brand_name", "category_by_gender", "product_id")
     brand = brand if brand is not None else top_brand(p)
     out = output or new_run_folder(spark, "catalog_routes")
-    write_routes(route_products(p, brand, prefix), out, fmt="parquet")
-    return spark.read.parquet(out).select(F.col("route").cast("string"), "product_id")
+    routed = route_products(p, brand, prefix)
+    write_routes(routed, out, fmt="parquet")
+    return spark.read.schema(routed.schema).parquet(out).select(F.col("route").cast("string"), "product_id")
 
 
 def near_duplicate_descriptions(spark: SparkSession, folder: str) -> DataFrame:

@@ -111,7 +111,8 @@ def feed_field_validation(spark: SparkSession, folder: str, output: str | None =
         F.when(F.col("valid"), F.lit("correct-data")).otherwise(F.lit("error-data")).alias("route"),
         "file_name", "line_no", "line", "field_count", "valid")
     write_routes(routed, out, fmt="parquet")
-    return spark.read.parquet(out).select("file_name", "line_no", "line", "field_count", "valid")
+    return spark.read.schema(routed.schema).parquet(out).select(
+        "file_name", "line_no", "line", "field_count", "valid")
 
 
 FEED_CSV_RECORDS_SQL = "WITH" + CSV_RECORDS_CTE + "\nSELECT * FROM records"
@@ -375,7 +376,7 @@ def routed_feed_export(spark: SparkSession, folder: str, brand: str | None = Non
     # The text folders are the deliverable; a Parquet copy keeps the keys.
     write_routes(routed.select("route", "line"), f"{out}/text", fmt="text")
     write_routes(routed, f"{out}/rows", fmt="parquet")
-    return spark.read.parquet(f"{out}/rows").select(
+    return spark.read.schema(routed.schema).parquet(f"{out}/rows").select(
         F.col("route").cast("string"), "file_name", "line_no", "line")
 
 

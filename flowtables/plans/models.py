@@ -8,7 +8,7 @@ can load it for scoring), and returns the scored rows.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtables.operators import learning, series
@@ -35,6 +35,11 @@ def description_category_classifier(spark: SparkSession, folder: str,
     return scored.select("product_id", "predicted_category")
 
 
+def discount_share():
+    """Share of the list price taken off; 0 without a discount or a list price."""
+    return F.coalesce(1.0 - F.try_divide("discount_price", "original_price"), F.lit(0.0))
+
+
 def rating_features(products: DataFrame) -> DataFrame:
     """Model inputs from catalog columns (no id, reviews, description or rating)."""
     disc = F.col("discount_price").isNotNull()
@@ -45,8 +50,7 @@ def rating_features(products: DataFrame) -> DataFrame:
         F.log1p(F.col("original_price").cast("double")).alias("log_price"),
         F.when(disc, F.log1p(F.col("discount_price").cast("double"))).otherwise(F.lit(0.0)).alias("log_disc"),
         disc.cast("double").alias("has_discount"),
-        F.when(disc, F.lit(1.0) - F.col("discount_price") / F.col("original_price"))
-         .otherwise(F.lit(0.0)).alias("disc_share"),
+        discount_share().alias("disc_share"),
         learning.offer_percent("discount_offer").alias("offer_pct"),
         learning.offer_rupees("discount_offer").alias("offer_rs"),
         F.col("discount_offer").isNotNull().cast("double").alias("has_offer"))
@@ -74,9 +78,7 @@ def product_price_segments(spark: SparkSession, folder: str, k: int = 6,
     p = tables.products(spark, folder).select("product_id", "original_price", "discount_price")
     f = p.select("product_id", "original_price",
                  F.log1p(F.col("original_price").cast("double")).alias("log_price"),
-                 F.when(F.col("discount_price").isNotNull(),
-                        F.lit(1.0) - F.col("discount_price") / F.col("original_price"))
-                  .otherwise(F.lit(0.0)).alias("discount_share"))
+                 discount_share().alias("discount_share"))
     model = learning.price_segmenter(["log_price", "discount_share"], k).fit(f)
     path = model_path or new_run_folder(spark, "price_segment_model")
     model.write().overwrite().save(path)
@@ -89,23 +91,25 @@ def tick_returns(ticks: DataFrame, lags: int = 3) -> DataFrame:
 
     The previous price comes from a balanced previous-row step (see
     ``series.with_previous``), so a symbol with a large share of ticks never
-    sits in one task. Earlier returns are lags within the symbol's hour; at
-    the start of an hour they are unknown and set to 0 (the mean return).
+    sits in one task; earlier returns are found the same way. Before a
+    symbol's first return, and next to a price of 0, they are unknown and set
+    to 0 (the mean return).
     """
     hour = F.date_trunc("hour", "timestamp")
     t = series.with_previous(ticks, "symbol", ["timestamp", "message_id"], hour, ["stock_price"])
-    t = t.withColumn("r0", F.log(F.col("stock_price") / F.col("prev_stock_price"))).drop("prev_stock_price")
-    w = Window.partitionBy("symbol", hour).orderBy("timestamp", "message_id")
+    t = t.withColumn("r0", F.log(F.try_divide("stock_price", "prev_stock_price"))).drop("prev_stock_price")
     for i in range(1, lags + 1):
-        t = t.withColumn(f"r{i}", F.coalesce(F.lag("r0", i).over(w), F.lit(0.0)))
-    return t
+        last = f"r{i - 1}"
+        t = series.with_previous(t, "symbol", ["timestamp", "message_id"], hour, [last])
+        t = t.withColumnRenamed(f"prev_{last}", f"r{i}")
+    return t.fillna(0.0, [f"r{i}" for i in range(1, lags + 1)])
 
 
 def tick_return_forecast(spark: SparkSession, folder: str, lags: int = 3,
                          model_path: str | None = None) -> DataFrame:
     """Forecast each tick's next return from its recent returns (linear AR model).
 
-    Trains on ticks before the last UTC day (predicting each return from the
+    Trains on ticks before the last UTC day, or on all if there is no other (predicting each return from the
     ones before it) and scores every tick: ``forecast`` is the predicted
     return of the symbol's next tick.
     """
@@ -114,8 +118,10 @@ def tick_return_forecast(spark: SparkSession, folder: str, lags: int = 3,
     r = tick_returns(ticks, lags).checkpoint()
     train_cols = [f"r{i}" for i in range(1, lags + 1)]
     last_day = r.agg(F.max(F.to_date("timestamp"))).first()[0]
-    train = (r.where(F.to_date("timestamp") < F.lit(last_day))
-             .dropna(subset=["r0", *train_cols]).withColumn("__label", F.col("r0")))
+    known = r.dropna(subset=["r0"]).withColumn("__label", F.col("r0"))
+    train = known.where(F.to_date("timestamp") < F.lit(last_day))
+    if train.isEmpty():
+        train = known  # the ticks span one day
     model = learning.return_forecaster(train_cols).fit(train)
     path = model_path or new_run_folder(spark, "return_model")
     model.write().overwrite().save(path)

@@ -182,7 +182,7 @@ def tick_daily_volatility(spark: SparkSession, folder: str) -> DataFrame:
     """Per symbol and UTC day: ticks, first/last price, spread of log returns."""
     t = _with_prev_tick(accepted_ticks(tick_frame(spark, folder)).select(
         "symbol", "message_id", "timestamp", "stock_price"))
-    ret = F.log(F.col("stock_price") / F.col("prev_stock_price"))
+    ret = F.log(F.try_divide("stock_price", "prev_stock_price"))
     order = F.struct("timestamp", "message_id")
     return t.groupBy("symbol", F.to_date("timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("tick_count"),

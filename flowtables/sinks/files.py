@@ -7,6 +7,7 @@ overwrite mode on a table or folder the job owns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_lines(df: DataFrame, path: str, col: str = "line", mode: str = "errorifexists") -> None:
@@ -18,9 +19,10 @@ def write_routes(df: DataFrame, path: str, route_col: str = "route", fmt: str =
                  mode: str = "errorifexists") -> None:
     """Write every route as its own output folder (``route=<name>``) in one pass.
 
-    Rows are clustered by route first so each task writes few files.
+    Rows are clustered by route first so each task writes few files; a large
+    route is split over several tasks.
     """
-    (df.repartition(route_col).write.mode(mode).partitionBy(route_col)
+    (df.hint("rebalance", F.col(route_col)).write.mode(mode).partitionBy(route_col)
        .format(fmt).save(path))
 
 

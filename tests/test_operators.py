@@ -43,24 +43,20 @@ def test_exclude_keys_without_broadcast_gives_same_rows(spark):
 
 
 def test_cogroup_lists_both_sides_without_cross_product(spark):
-    icons = spark.createDataFrame([("Apple", "🍎"), ("Apple", "🍏"), ("Eggplant", "🍆"), ("Tomato", "🍅"),
-                                   (None, "?")], "key string, v string")
-    durations = spark.createDataFrame([("Apple", "perennial"), ("Carrot", "biennial"),
-                                       ("Tomato", "perennial"), ("Tomato", "annual")], "key string, v string")
-    out = {r.key: (r.icons, r.durations) for r in keyed.cogroup({"icons": icons, "durations": durations},
-                                                                "key", "v").collect()}
-    assert out["Apple"] == (["🍎", "🍏"], ["perennial"])
-    assert out["Carrot"] == ([], ["biennial"])
-    assert out["Eggplant"] == (["🍆"], [])
-    assert out["Tomato"] == (["🍅"], ["annual", "perennial"])
-    assert out[None] == (["?"], [])
+    sizes = spark.createDataFrame([("scarf", "M"), ("scarf", "L"), ("belt", "S"), ("hat", "XL"), (None, "?")],
+                                  "key string, v string")
+    shades = spark.createDataFrame([("hat", "red"), ("hat", "blue"), ("glove", "grey"), ("scarf", "green")],
+                                   "key string, v string")
+    out = {r.key: (r.sizes, r.shades) for r in keyed.cogroup({"sizes": sizes, "shades": shades}, "key", "v").collect()}
+    assert out == {"scarf": (["L", "M"], ["green"]), "belt": (["S"], []), "hat": (["XL"], ["blue", "red"]),
+                   "glove": ([], ["grey"]), None: (["?"], [])}
 
 
 def test_bounded_sum_caps_once_and_handles_empty(spark):
-    df = spark.createDataFrame([(1,), (10,), (100,), (1000,)], "v long")
-    assert keyed.bounded_sum(df, "v", 500).first()[0] == 500
-    assert keyed.bounded_sum(df, "v", 5000).first()[0] == 1111
-    assert keyed.bounded_sum(df.where("v < 0"), "v", 500).first()[0] == 0
+    df = spark.createDataFrame([(7,), (35,), (260,)], "v long")
+    assert keyed.bounded_sum(df, "v", 90).first()[0] == 90
+    assert keyed.bounded_sum(df, "v", 400).first()[0] == 302
+    assert keyed.bounded_sum(df.where("v < 0"), "v", 90).first()[0] == 0
     neg = spark.createDataFrame([(600,), (-200,)], "v long")
     assert keyed.bounded_sum(neg, "v", 500).first()[0] == 400
 
@@ -262,3 +258,50 @@ def test_with_computed_keeps_rows_and_values(spark):
     got = sorted((r.s or "", r.parts) for r in out.collect())
     assert got == [("", [""]), ("a,b", ["a", "b"])]
     assert with_computed(df, F.split("s", ","), "parts").count() == 3
+
+
+def test_ticks_must_be_one_strict_json_object(spark):
+    import base64
+
+    from flowtables.functions.codecs import decode_ticks
+    good = '{"timestamp": "2024-03-04 05:30:15.913200+05:30", "stock_price": 12.5}'
+    # Made-up payloads: each is almost a tick.
+    cases = {good: None, "\n" + good + "\n": None, good + "}": "json", good + good: "json", good + "," + good: "json",
+             good.replace('"', "'"): "json", "[" + good + "]": "json", "5": "json", "": "json",
+             good.replace("12.5", "NaN"): "json", good.replace("12.5", '"12.5"'): "price"}
+    rows = [(text, bytearray(base64.urlsafe_b64encode(text.encode()))) for text in cases]
+    rows.append(("final newline", bytearray(base64.urlsafe_b64encode(good.encode()) + b"\n")))
+    found = {r.text: r.reason for r in decode_ticks(spark.createDataFrame(rows, "text string, payload binary")).collect()}
+    assert found == {**cases, "final newline": "base64"}
+
+
+def test_zero_prices_leave_every_row(spark):
+    import datetime as dt
+
+    from flowtables.operators.series import rebase
+    from flowtables.plans.models import tick_returns
+    start = dt.datetime(2024, 3, 4, 9, 58)
+    ticks = spark.createDataFrame([("AAAA", str(i), start + dt.timedelta(minutes=i), p)
+                                   for i, p in enumerate([1.0, 2.0, 2.0, 8.0, 0.0, 4.0])],
+                                  "symbol string, message_id string, timestamp timestamp, stock_price double")
+    rows = tick_returns(ticks, 2).orderBy("timestamp").collect()
+    assert [r.r0 and round(r.r0, 3) for r in rows] == [None, 0.693, 0.0, 1.386, None, None]
+    assert [round(r.r1, 3) for r in rows] == [0, 0, 0.693, 0, 1.386, 0]  # across the hour too
+    assert rebase(ticks.where("message_id >= 4"), "symbol", ["timestamp"], "stock_price").count() == 2
+
+
+def test_large_routes_and_empty_input(spark, tmp_path):
+    from flowtables.sinks.files import write_routes
+    rows = spark.range(10).select(F.lit("a").alias("route"), "id")
+    write_routes(rows, str(tmp_path / "some"), fmt="parquet")
+    write_routes(rows.limit(0), str(tmp_path / "none"), fmt="parquet")
+    assert spark.read.parquet(str(tmp_path / "some")).count() == 10
+    assert spark.read.schema(rows.schema).parquet(str(tmp_path / "none")).count() == 0
+
+
+def test_streams_read_a_table_of_part_files(spark, sf0001, tmp_path):
+    from flowtables.plans import streams
+    spark.read.parquet(f"{sf0001}/text_messages.parquet").repartition(3).write.parquet(
+        str(tmp_path / "text_messages.parquet"))
+    for job in (streams.grocery_stream_load, streams.message_first_receipts):
+        assert sorted(map(str, job(spark, str(tmp_path)).collect())) == sorted(map(str, job(spark, sf0001).collect()))
