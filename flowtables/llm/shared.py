@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,17 +30,23 @@ def shared_file_system(path: str):
     return fs.FileSystem.from_uri(path)
 
 
-def write_and_reread(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` under the shared scratch folder and read it back.
+def write_and_reread(df: DataFrame, label: str, within: str | None = None) -> DataFrame:
+    """Write ``df`` under the shared scratch folder, or ``within`` one, and read it back.
 
     This cuts lineage and survives lost executors; unlike a cache it also
     fixes which row lies in which partition.
     """
-    path = f"{new_run_folder(df.sparkSession, label)}/rows"
+    path = f"{within or new_run_folder(df.sparkSession, label)}/{label}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a scratch folder that the caller made in this run and needs no more."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def with_offsets(df: DataFrame, order: list[Column], size: str) -> DataFrame:
     """Add ``row`` (0-based rank), ``start`` (sum of ``size`` before the row)
     and ``total`` (sum of ``size`` over all rows).
