@@ -70,13 +70,16 @@ class Vocabulary:
         if len(word) > LONG_WORD:
             return self.merge_long(word)
         parts = [word[i:i + 1] for i in range(len(word))]
-        worst = len(self.ranks)
-        while len(parts) > 1:
-            best = min((self.ranks.get(pair, worst), i) for i, pair in enumerate(zip(parts, parts[1:])))
-            if best[0] == worst:
-                break
-            i = best[1]
+        rank, worst = self.ranks.get, len(self.ranks)
+        ranks = [rank(pair, worst) for pair in zip(parts, parts[1:])]
+        while ranks and (best := min(ranks)) < worst:
+            i = ranks.index(best)
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del ranks[i]
+            if i < len(ranks):
+                ranks[i] = rank((parts[i], parts[i + 1]), worst)
+            if i:
+                ranks[i - 1] = rank((parts[i - 1], parts[i]), worst)
         return [self.ids[p] for p in parts]
 
     def merge_long(self, word: bytes) -> list[int]:
@@ -248,12 +251,13 @@ class Encoder(dict):
         self.vocab, self.lexicon = vocab, lexicon
 
     def __missing__(self, run: str) -> bytes:
-        ids: list[int] = []
-        for word in WORD.findall(run):
-            key = word.encode()
+        words = WORD.findall(run)
+        if len(words) > 1:  # such as a word and the comma after it
+            packed = b"".join(map(self.__getitem__, words))
+        else:
+            key = run.encode()
             known = self.lexicon.get(key)
-            ids += self.vocab.merge(key) if known is None else known
-        packed = array("I", ids).tobytes()
+            packed = array("I", self.vocab.merge(key) if known is None else known).tobytes()
         if len(run) <= LONG_WORD:
             if len(self) >= KEPT_WORDS:
                 self.clear()
