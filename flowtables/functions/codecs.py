@@ -14,7 +14,7 @@ from flowtables.functions.text import is_valid_utf8
 
 B64URL_STRICT = r"^(?:[A-Za-z0-9_-]{4})*(?:[A-Za-z0-9_-]{2}==|[A-Za-z0-9_-]{3}=)?\z"
 TICK_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,6}([+-][0-9]{2}:[0-9]{2}|Z)\z"
-TICK_JSON_SCHEMA = "timestamp string, stock_price double"
+TICK_JSON_SCHEMA = "timestamp: string, stock_price: double"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 REASONS = ("base64", "utf8", "json", "timestamp", "price")
@@ -35,12 +35,10 @@ def decode_ticks(df: DataFrame, payload: str = "payload") -> DataFrame:
     step = step.withColumn("__utf8_ok", F.coalesce(is_valid_utf8("__raw"), F.lit(False)))
     step = step.withColumn("__text", F.when(F.col("__utf8_ok"), F.col("__raw").cast("string")))
     # In brackets, text after the object makes the whole invalid instead of being ignored.
-    objects = F.from_json(F.concat(F.lit("["), "__text", F.lit("]")), "array<map<string, string>>", STRICT_JSON)
+    objects = F.from_json(F.concat(F.lit("["), "__text", F.lit("]")), f"array<struct<{TICK_JSON_SCHEMA}>>", STRICT_JSON)
     step = step.withColumn("__objects", objects)
-    step = step.withColumn("__obj_ok", F.coalesce(
-        (F.size("__objects") == 1) & F.get("__objects", F.lit(0)).isNotNull(), F.lit(False)))
-    step = step.withColumn("__json", F.when(
-        F.col("__obj_ok"), F.from_json("__text", TICK_JSON_SCHEMA, STRICT_JSON)))
+    step = step.withColumn("__json", F.when(F.size("__objects") == 1, F.get("__objects", F.lit(0))))
+    step = step.withColumn("__obj_ok", F.col("__json").isNotNull())
     ts_text = F.col("__json.timestamp")
     step = step.withColumn("__ts", F.when(ts_text.rlike(TICK_TIME_TEXT), ts_text.try_cast("timestamp")))
     price = F.col("__json.stock_price")
