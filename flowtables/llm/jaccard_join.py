@@ -67,9 +67,13 @@ class Blocks:
     sets lie in the same or in adjacent bands and meet in the lower one. The
     smaller of them, with at most ``a`` n-grams, differs from the other in at
     most ``d = a * (1 - t) / t``. Each difference spoils one block, so of
-    ``d + 3`` blocks three agree. If one of these has n-grams in it, the pair
-    meets there; else both sets have three empty blocks, and only such sets
-    are listed under their empty blocks too.
+    ``d + 3`` blocks at least three agree.
+
+    A set of known size often has to agree on many more, say ``r``. Then it
+    need not be listed under its ``r - 1`` smallest blocks: the largest block
+    that two linked sets agree on has ``r - 1`` smaller ones in both. This
+    leaves out the blocks that say least, those with no or few n-grams, which
+    would bring together sets that have a passage or nothing in common.
     """
 
     def __init__(self, num: int, den: int):
@@ -82,20 +86,21 @@ class Blocks:
 
     def keys(self, grams: np.ndarray) -> np.ndarray:
         """The lists that a set belongs to; none if only equal sets can link to it."""
-        own = self.band(len(grams))
-        found = []
+        size, own, found = len(grams), self.band(len(grams)), []
         for band in {own, max(own - 1, 0)}:
-            most = (self.lows[band + 1] - 1) * (self.den - self.num) // self.num
+            top = self.lows[band + 1] - 1
+            most = top * (self.den - self.num) // self.num
             if not most:
                 continue
             count = most + 3
-            at = ((grams >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
+            largest = size * self.den // self.num if band == own else top  # set that it can meet here
+            apart = min(most, (size + largest) * (self.den - self.num) // (self.den + self.num))
+            at = (((grams >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)).astype(np.int64)
             full = np.flatnonzero(np.concatenate(([True], at[1:] != at[:-1])))
-            sums, blocks = np.add.reduceat(mix(grams ^ STEP), full), at[full]
-            if count - len(full) >= 3:
-                empty = np.setdiff1d(np.arange(count, dtype=np.uint64), blocks)
-                sums, blocks = np.append(sums, np.zeros_like(empty)), np.append(blocks, empty)
-            found.append(mix(sums + mix(blocks * STEP + np.uint64(band))))
+            sums = np.zeros(count, np.uint64)
+            sums[at[full]] = np.add.reduceat(mix(grams ^ STEP), full)
+            listed = np.argsort(np.bincount(at, minlength=count), kind="stable")[count - apart - 1:]
+            found.append(mix(sums[listed] + mix(listed.astype(np.uint64) * STEP + np.uint64(band))))
         return np.concatenate(found) if found else grams[:0]
 
 
