@@ -62,10 +62,3 @@ def scratch_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh, never-used folder under the scratch root for one run."""
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create ``path`` (and parents) on whatever file system it names."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(jpath)

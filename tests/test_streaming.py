@@ -4,13 +4,18 @@ Inputs are small made-up message rows written by the tests as Parquet files
 that land in a folder one after another.
 """
 
+import base64
 import datetime as dt
+import json
+from functools import partial
 
+import pytest
 from pyspark.sql import functions as F
 
 from flowtables.sources.tables import TEXT_MESSAGES_SCHEMA, TICK_MESSAGES_SCHEMA
 from flowtables.streaming import jobs
-from flowtables.streaming.source import close_input, read_topic, with_end_marker
+from flowtables.streaming.source import read_messages, read_topic
+from flowtables.streaming.tables import add_new, read_kept
 from flowtables.plans.ticks import export_ticks
 
 T0 = dt.datetime(2024, 3, 4, 10, 0, 0)
@@ -27,13 +32,12 @@ def _land(spark, folder, rows, schema=TEXT_MESSAGES_SCHEMA):
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
 
 
-def _stream(spark, src, control, schema=TEXT_MESSAGES_SCHEMA):
-    s = read_topic(spark, src, schema, max_files_per_trigger=1)
-    return with_end_marker(spark, s, schema, control, "publish_time")
+def _stream(spark, src, schema=TEXT_MESSAGES_SCHEMA):
+    return read_topic(spark, src, schema, max_files_per_trigger=1)
 
 
 def test_word_count_resumes_without_loss_or_repeats(spark, tmp_path):
-    src, out, chk, ctl = (str(tmp_path / n) for n in ("src", "out", "chk", "ctl"))
+    src, out, chk = (str(tmp_path / n) for n in ("src", "out", "chk"))
     # Made-up notes for the test; id2 is redelivered later, id5 arrives late,
     # id6 sits exactly on a window boundary and id7 one microsecond before it.
     first = [_msg(1, "katy veri katy", 1), _msg(2, "Veri veri", 3), _msg(3, b"\xff\xfe bad", 4)]
@@ -42,13 +46,12 @@ def test_word_count_resumes_without_loss_or_repeats(spark, tmp_path):
     second.append(("id7", "store-notes", bytearray(b"before"), T0 + dt.timedelta(seconds=29, microseconds=999999),
                    T0 + dt.timedelta(seconds=41)))
     _land(spark, src, first)
-    q = jobs.stream_word_count(_stream(spark, src, ctl), out, chk, "store-notes", "15 seconds", "1 hour")
+    q = jobs.stream_word_count(_stream(spark, src), out, chk, "store-notes", "15 seconds")
     q.awaitTermination()
     _land(spark, src, second)
-    close_input(spark, ctl, TEXT_MESSAGES_SCHEMA, "publish_time")
-    q = jobs.stream_word_count(_stream(spark, src, ctl), out, chk, "store-notes", "15 seconds", "1 hour")
+    q = jobs.stream_word_count(_stream(spark, src), out, chk, "store-notes", "15 seconds")
     q.awaitTermination()
-    rows = spark.read.parquet(out).collect()
+    rows = read_kept(spark, f"{out}/windows", jobs.WORD_COUNT_SCHEMA).collect()
     got = {(r.window_start, r.word): r["count"] for r in rows}
     assert len(got) == len(rows), "a window result was written twice"
     w0, w15, w30 = T0, T0 + dt.timedelta(seconds=15), T0 + dt.timedelta(seconds=30)
@@ -63,11 +66,11 @@ def test_archive_resumes_and_keeps_every_message_once(spark, tmp_path):
     first = [_msg(1, "a, with comma", 1), _msg(2, "two\nlines", 61)]
     second = [_msg(1, "a, with comma", 1, recv_sec=90), _msg(3, "", 125), _msg(4, "late", 5, recv_sec=400)]
     _land(spark, src, first)
-    s = read_topic(spark, src, TEXT_MESSAGES_SCHEMA).withColumn("__end_of_input", F.lit(False))
-    jobs.stream_archive(s, out, chk, "store-notes", "1 minute", 5, "1 hour").awaitTermination()
+    s = read_topic(spark, src, TEXT_MESSAGES_SCHEMA)
+    jobs.stream_archive(s, out, chk, "store-notes", "1 minute", 5).awaitTermination()
     _land(spark, src, second)
-    jobs.stream_archive(s, out, chk, "store-notes", "1 minute", 5, "1 hour").awaitTermination()
-    rows = spark.read.parquet(out).collect()
+    jobs.stream_archive(s, out, chk, "store-notes", "1 minute", 5).awaitTermination()
+    rows = spark.read.parquet(f"{out}/archive").collect()
     assert sorted(r.message_id for r in rows) == ["id1", "id2", "id3", "id4"]
     by = {r.message_id: r for r in rows}
     assert by["id1"].line == "a, with comma,2024-03-04 10:00:01.000000"
@@ -76,12 +79,11 @@ def test_archive_resumes_and_keeps_every_message_once(spark, tmp_path):
     assert by["id2"].window == "20240304T100100-20240304T100200"
 
 
-def test_digest_orders_bodies_and_flushes_last_window(spark, tmp_path):
-    src, out, chk, ctl = (str(tmp_path / n) for n in ("src", "out", "chk", "ctl"))
+def test_digest_orders_bodies(spark, tmp_path):
+    src, out, chk = (str(tmp_path / n) for n in ("src", "out", "chk"))
     rows = [_msg(2, "second", 10), _msg(1, "first", 10), _msg(3, "third", 12), _msg(4, "next window", 31)]
     _land(spark, src, rows)
-    close_input(spark, ctl, TEXT_MESSAGES_SCHEMA, "publish_time")
-    jobs.stream_digest(_stream(spark, src, ctl), out, chk, "store-notes", "30 seconds", "1 hour").awaitTermination()
+    jobs.stream_digest(_stream(spark, src), out, chk, "store-notes", "30 seconds").awaitTermination()
     got = {r.window_start: (r.message_count, r.digest) for r in spark.read.parquet(f"{out}/rows").collect()}
     assert got == {T0: (3, "first\nsecond\nthird"), T0 + dt.timedelta(seconds=30): (1, "next window")}
     text = sorted(r.value for r in spark.read.text(f"{out}/text").collect())
@@ -108,12 +110,61 @@ def test_tick_ingest_reads_exported_ticks_once(spark, tmp_path):
     msgs = export_ticks(ticks).select(
         "message_id", "symbol", "payload", F.lit(T0).alias("publish_time"), F.lit(T0).alias("received_at"))
     msgs.unionByName(msgs.limit(1)).coalesce(1).write.parquet(src)
-    s = read_topic(spark, src, TICK_MESSAGES_SCHEMA).withColumn("__end_of_input", F.lit(False))
-    jobs.stream_tick_ingest(s, out, chk, "1 hour").awaitTermination()
+    s = read_topic(spark, src, TICK_MESSAGES_SCHEMA)
+    jobs.stream_tick_ingest(s, out, chk).awaitTermination()
     got = sorted(tuple(r) for r in spark.read.parquet(f"{out}/ticks")
                  .select("message_id", "symbol", "timestamp", "stock_price").collect())
     assert got == [("m1", "KVRA", T0, 100.25), ("m2", None, T0 + dt.timedelta(seconds=1), 99.0)]
-    assert spark.read.parquet(f"{out}/rejects").count() == 0
+    assert read_kept(spark, f"{out}/rejects", "reason string").count() == 0
+
+
+def _tick(i, text, sec, price=10.0, symbol="KVRA"):
+    """A made-up tick message whose payload says the time ``text``."""
+    body = json.dumps({"timestamp": text, "stock_price": price}).encode()
+    at = T0 + dt.timedelta(seconds=sec)
+    return (f"t{i}", symbol, bytearray(base64.urlsafe_b64encode(body)), at, at)
+
+
+GROCERY_LINE = "FDX1,9.3,Low Fat,0.01,Dairy,249.8,OUT1,1999,Medium,Tier 1,Supermarket,{}"  # made up for the test
+TEXTS = [[_msg(1, "katy veri", 50_000), _msg(2, b"\xff", 50_001), _msg(8, GROCERY_LINE.format(5), 9, topic="grocery-feed")],
+         [_msg(3, "katy late", 50_000 - 13 * 3600), _msg(1, "katy veri", 50_000, recv_sec=150_000), _msg(4, "katy", 50_003),
+          _msg(9, GROCERY_LINE.format(7), 50_000, topic="grocery-feed"), _msg(8, GROCERY_LINE.format(5), 9, 99, "grocery-feed")]]
+TICKS = [[_tick(1, "2030-01-01 00:00:00.0+00:00", 5), _tick(2, "2024-03-04 10:59:58.5+00:00", 6, 12.0)],
+         [_tick(3, "2024-03-04 10:59:59.5+00:00", 7, 14.0), _tick(2, "2024-03-04 10:59:58.5+00:00", 6, 12.0),
+          _tick(4, "2024-03-03 21:00:00.0+00:00", 8), _tick(5, "no time", 9)]]
+
+
+@pytest.mark.parametrize("start, table, schema, parts", [
+    (partial(jobs.stream_word_count, topic="store-notes"), "windows", jobs.WORD_COUNT_SCHEMA, TEXTS),
+    (partial(jobs.stream_archive, topic="store-notes"), "archive", jobs.ARCHIVE_SCHEMA, TEXTS),
+    (partial(jobs.stream_digest, topic="store-notes"), "rows", jobs.DIGEST_SCHEMA, TEXTS),
+    (jobs.stream_grocery_load, "grocery", "message_id string, item_outlet_sales double", TEXTS),
+    (jobs.stream_first_receipts, "", TEXT_MESSAGES_SCHEMA, TEXTS),
+    (jobs.stream_tick_ingest, "ticks", jobs.TICK_SCHEMA, TICKS),
+    (jobs.stream_tick_ohlc, "windows", jobs.OHLC_SCHEMA, TICKS),
+    (jobs.stream_sliding_averages, "windows", jobs.AVERAGES_SCHEMA, TICKS),
+], ids=["words", "archive", "digest", "grocery", "receipts", "ticks", "ohlc", "averages"])
+def test_late_rows_after_a_stop_give_the_result_of_one_run(spark, tmp_path, start, table, schema, parts):
+    message_schema = TICK_MESSAGES_SCHEMA if parts is TICKS else TEXT_MESSAGES_SCHEMA
+
+    def result(name, runs):
+        src, out, chk = (f"{tmp_path}/{name}-{n}" for n in ("src", "out", "chk"))
+        for rows in runs:
+            _land(spark, src, rows, message_schema)
+            start(read_messages(spark, "parquet", message_schema, src), out, chk).awaitTermination()
+        return sorted(map(repr, read_kept(spark, f"{out}/{table}".rstrip("/"), schema).collect()))
+
+    whole = result("whole", [parts[0] + parts[1]])
+    assert len(whole) > 1
+    assert result("parts", parts) == whole
+
+
+def test_batch_that_runs_twice_changes_nothing(spark, tmp_path):
+    rows = spark.createDataFrame([_msg(1, "x", 1), _msg(2, "y", 4000)], TEXT_MESSAGES_SCHEMA)
+    for batch_id, batch in [(0, rows.where("message_id = 'id1'")), (1, rows), (1, rows)]:
+        new = add_new(batch, "publish_time", f"{tmp_path}/kept", batch_id)
+        assert [r.message_id for r in new.collect()] == [f"id{batch_id + 1}"]
+    assert read_kept(spark, f"{tmp_path}/kept", TEXT_MESSAGES_SCHEMA).count() == 2
 
 
 def test_stream_lines_and_messages_sinks(spark, tmp_path):
@@ -138,7 +189,6 @@ def test_broker_records_project_to_messages(spark):
 
 
 def test_read_messages_from_json_files(spark, tmp_path):
-    from flowtables.streaming.source import read_messages
     folder = tmp_path / "topic"
     folder.mkdir()
     (folder / "m.json").write_text('{"message_id": "1", "topic": "t", "publish_time": "2024-03-04T10:00:00Z"}\n')
