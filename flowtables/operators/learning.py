@@ -10,16 +10,17 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import (CountVectorizer, IndexToString, OneHotEncoder, RegexTokenizer,
+from pyspark.ml.feature import (HashingTF, IndexToString, OneHotEncoder, RegexTokenizer,
                                 SQLTransformer, StandardScaler, StringIndexer, VectorAssembler)
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def text_features(text_col: str, vocabulary: int = 1 << 16) -> list:
+def text_features(text_col: str, buckets: int = 1 << 16) -> list:
     """Stages: lower-cased white-space tokens plus position features (last
-    word, last two words) -> term counts over the training vocabulary.
+    word, last two words) -> term counts, hashed into ``buckets``. Every term
+    counts, however rare; the model's size does not grow with the data.
 
     Tokens come from lower-casing and splitting at white-space runs, so case
     and extra spaces cannot change the features.
@@ -30,7 +31,7 @@ def text_features(text_col: str, vocabulary: int = 1 << 16) -> list:
         "concat('^1 ', coalesce(try_element_at(__tokens, -1), '')), "
         "concat('^2 ', coalesce(try_element_at(__tokens, -2), ''), ' ', "
         "coalesce(try_element_at(__tokens, -1), '')))) AS __terms FROM __THIS__"))
-    tf = CountVectorizer(inputCol="__terms", outputCol="__features", vocabSize=vocabulary, minDF=2.0)
+    tf = HashingTF(inputCol="__terms", outputCol="__features", numFeatures=buckets)
     return [tok, pos, tf]
 
 
