@@ -2,17 +2,14 @@
 
 Distinct counts use Spark's HyperLogLog sketches (``hll_sketch_agg``), which
 are mergeable and stay exact-in-practice for small groups. Heavy hitters use
-Misra-Gries summaries built per task over Arrow batches and merged by sum;
-the merged count undercounts a word by at most total/(k+1).
+its frequent-items sketches (``approx_top_k``), merged across tasks.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # log2 of the HLL register count; 14 gives about 0.8% relative error.
@@ -32,51 +29,16 @@ def approx_quantiles(col: str, probs: list[float], accuracy: int = 1000) -> Colu
 
 
 def heavy_hitters(df: DataFrame, group: str, item: str, epsilon: float = 0.001) -> DataFrame:
-    """Per group: Misra-Gries estimates for frequent items plus exact totals.
+    """Per group: estimated counts of frequent items plus exact totals.
 
-    Returns ``(group, item, estimated_count, total)`` for every item kept by
-    some task's summary. Each estimate is at most the true count and at least
-    the true count minus ``epsilon * total``. Memory per task is bounded by
-    ``k = ceil(1/epsilon)`` counters per group plus one Arrow batch.
+    Returns ``(group, item, estimated_count, total)`` for every item with a
+    share above ``2 * epsilon``, and for some below. An estimate differs from
+    the true count by at most ``epsilon * total``. Null items count nowhere.
+    Each task keeps one sketch per group, whose size depends on ``epsilon`` alone.
     """
-    k = math.ceil(1.0 / epsilon)
-    gtype = df.schema[group].dataType.simpleString()
-
-    def truncate(counts: pd.DataFrame) -> pd.DataFrame:
-        """Keep at most k counters per group: subtract the (k+1)-th largest count."""
-        out = []
-        for _, g in counts.groupby(group, sort=False):
-            if len(g) > k:
-                cut = g["n"].nlargest(k + 1).iloc[-1]
-                g = g.assign(n=g["n"] - cut)
-                g = g[g["n"] > 0]
-            out.append(g)
-        return pd.concat(out, ignore_index=True) if out else counts
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.DataFrame({group: pd.Series(dtype=object), item: pd.Series(dtype=object),
-                                "n": pd.Series(dtype="int64")})
-        totals: dict = {}
-        for b in batches:
-            if b.empty:
-                continue
-            for g, n in b.groupby(group, sort=False).size().items():
-                totals[g] = totals.get(g, 0) + int(n)
-            counts = b.groupby([group, item], sort=False).size().rename("n").reset_index()
-            summary = pd.concat([summary, counts], ignore_index=True)
-            summary = summary.groupby([group, item], sort=False)["n"].sum().reset_index()
-            summary = truncate(summary)
-        rows = summary.assign(total=0)
-        tot = pd.DataFrame({group: list(totals), item: [None] * len(totals), "n": 0,
-                            "total": list(totals.values())})
-        yield pd.concat([rows, tot], ignore_index=True)[[group, item, "n", "total"]]
-
-    schema = f"{group} {gtype}, {item} string, n long, total long"
-    parts = df.select(group, item).mapInPandas(summarize, schema)
-    # One aggregate over the (small) summaries: item rows carry counts, and a
-    # NULL-item row per task and group carries that task's exact total.
-    merged = parts.groupBy(group, item).agg(F.sum("n").alias("estimated_count"),
-                                            F.sum("total").alias("task_total"))
-    per_group = Window.partitionBy(group)
-    return (merged.withColumn("total", F.sum("task_total").over(per_group))
-            .where(F.col(item).isNotNull()).select(group, item, "estimated_count", "total"))
+    # A sketch that tracks m items in a table of m / 0.75 slots errs by at most 3.5 / slots.
+    tracked = math.ceil(0.75 * 3.5 / epsilon)
+    top = F.call_function("approx_top_k", F.col(item), F.lit(math.ceil(1 / epsilon)), F.lit(tracked))
+    found = df.where(F.col(item).isNotNull()).groupBy(group).agg(top.alias("top"), F.count(F.lit(1)).alias("total"))
+    return found.select(group, "total", F.inline("top").alias(item, "estimated_count")).select(
+        group, item, "estimated_count", "total")

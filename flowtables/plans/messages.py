@@ -390,11 +390,12 @@ def approx_distinct_words_per_hour(spark: SparkSession, folder: str,
 def approx_heavy_words_per_day(spark: SparkSession, folder: str, topic: str = WORD_TOPIC,
                                share: float = 0.01, epsilon: float = 0.001) -> DataFrame:
     """Words making up at least ``share`` of a UTC day's words, found with
-    Misra-Gries summaries (error at most ``epsilon`` of the day's total)."""
+    frequent-items sketches (error at most ``epsilon`` of the day's total)."""
     w = topic_words(spark, folder, topic, ("publish_time",)).select(
         F.to_date("publish_time").alias("day"), "word")
-    hh = sketches.heavy_hitters(w, "day", "word", epsilon)
-    return hh.where(F.col("estimated_count") >= F.lit(share - epsilon) * F.col("total")).select(
+    # Estimates err by half of epsilon either way: no word above share is missed, none below share - epsilon reported.
+    hh = sketches.heavy_hitters(w, "day", "word", epsilon / 2)
+    return hh.where(F.col("estimated_count") >= F.lit(share - epsilon / 2) * F.col("total")).select(
         "day", "word", F.col("estimated_count").cast("bigint"),
         F.col("total").cast("bigint").alias("total_words"))
 
