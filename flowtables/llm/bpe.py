@@ -297,18 +297,24 @@ def encode(df: DataFrame, text: str, tokenizer_json: str, lexicon: str, out: str
     return df.withColumn(out, encoded(F.col(text)))
 
 
+class TokenBytes(dict):
+    """The bytes of each token id; none for an unknown id."""
+
+    def __missing__(self, token: int) -> bytes:
+        return b""
+
+
 def decode(df: DataFrame, ids: str, tokenizer_json: str, out: str = "decoded") -> DataFrame:
     """Add the text that the ids stand for, special tokens included.
 
-    Bytes that are not UTF-8 become replacement characters, and unknown ids
-    give nothing. Null or no ids give the empty text.
+    Bytes that are not UTF-8 become replacement characters, and unknown or
+    null ids give nothing. A null or empty list gives the empty text.
     """
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = vocabulary(tokenizer_json).tokens
-        table = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+        tokens = TokenBytes(vocabulary(tokenizer_json).tokens)
         for batch in batches:
-            yield pa.array([b"".join([table[i] for i in row if 0 <= i < len(table)]).decode("utf-8", "replace")
-                            for row in (v.values.to_pylist() if v.is_valid else [] for v in batch)], pa.string())
+            rows = (v.values.fill_null(-1).to_numpy().tolist() if v.is_valid else [] for v in batch)
+            yield pa.array([b"".join(map(tokens.__getitem__, row)).decode("utf-8", "replace") for row in rows], pa.string())
 
     return df.withColumn(out, decoded(F.col(ids)))
