@@ -46,7 +46,7 @@ def first_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop lines that an earlier document has, and documents that consist of such lines."""
     renamed, names = set_aside(docs, "doc_id", "text")
     found = drop_repeated_lines(renamed, "doc_id", "text")
-    kept = found.where((F.col("n_dropped") == 0) | (F.trim(F.translate("text", "\n\r\t", "")) != ""))
+    kept = found.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
     return (kept.drop("n_lines", "n_dropped").withColumnsRenamed(names)
             .withColumn("n_chars", F.char_length("text").cast("bigint")).select(docs.columns))
 
