@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtables.llm import bpe, merkle
+from flowtables.llm.alignment import align_tokens, score_links
 from flowtables.llm.decontaminate import contaminated, find_passages
 from flowtables.llm.importance import resample
 from flowtables.llm.jaccard_join import linked_classes
 from flowtables.llm.language import identify_language, learn_profiles
 from flowtables.llm.line_dedup import drop_repeated_lines
-from flowtables.llm.shared import read_corpus, with_offsets
+from flowtables.llm.shared import read_corpus, with_offsets, write_and_reread
 from flowtables.llm.sharding import assign_shards
 from flowtables.llm.token_files import read_token_files, write_token_files
 from flowtables.llm.url_filter import Rule, judge_urls
@@ -29,11 +30,12 @@ SITE_RULES = [
     Rule("block", "net/es/"), Rule("block", "net/fr/"),
 ]
 VOCABULARY = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 
 
-def tokenizer_file(folder: str | None = None) -> str:
-    """The vocabulary file in ``folder``, by default that named by TOKENIZER_DIR."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
+def tokenizer_file(folder: str | None = None, name: str = VOCABULARY) -> str:
+    """A vocabulary file in ``folder``, by default that named by TOKENIZER_DIR."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,3 +151,15 @@ def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that an earlier one has already, or nearly has."""
     docs = read_corpus(spark, folder).select("doc_id", "text")
     return drop_repeated_lines(docs, "doc_id", "text")
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how the tokens of two vocabularies align, and how common its linked ids are."""
+    with open(tokenizer_file(), encoding="utf-8") as f, open(tokenizer_file(name=PIECES), "rb") as g:
+        byte_level, piece_model = f.read(), g.read()
+    aligned = align_tokens(read_corpus(spark, folder), "doc_id", "text", byte_level, piece_model)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    # Stored, as both the counts and the documents' scores are taken from it.
+    aligned = write_and_reread(aligned.withColumn("groups", digest), "alignment")
+    return score_links(aligned, piece_model).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
