@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from flowtables.llm import bpe, merkle
 from flowtables.llm.alignment import align_tokens, score_links
+from flowtables.llm.clustering import cluster_vectors
 from flowtables.llm.decontaminate import contaminated, find_passages
 from flowtables.llm.importance import resample
 from flowtables.llm.jaccard_join import linked_classes
@@ -163,3 +164,11 @@ def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     aligned = write_and_reread(aligned.withColumn("groups", digest), "alignment")
     return score_links(aligned, piece_model).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster and squared distance from its centroid."""
+    found = cluster_vectors(read_corpus(spark, folder, "embeddings"), "vec_id", "embedding")
+    components = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(components, 256).alias("centroid_sha256"))
