@@ -13,10 +13,13 @@ UNDO = np.uint64(pow(int(BASE), -1, 1 << 64))
 BYTE_VALUES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)
 SLICE_BYTES = 4_000_000
 
-# A-Z as a-z; ASCII white space as 0, which ends a word.
-SPACED_WORDS = np.arange(256, dtype=np.uint8)
+# Bytes as they are; ASCII white space as 0, which ends a word, and a zero byte as a value that UTF-8 never has.
+EXACT_WORDS = np.arange(256, dtype=np.uint8)
+EXACT_WORDS[0] = 255
+EXACT_WORDS[[32, *range(9, 14)]] = 0
+# The same with A-Z as a-z.
+SPACED_WORDS = EXACT_WORDS.copy()
 SPACED_WORDS[65:91] += 32
-SPACED_WORDS[[32, *range(9, 14)]] = 0
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -37,6 +40,15 @@ def slices(texts: pa.Array) -> Iterator[pa.Array]:
         at = to
 
 
+def run_hashes(chars: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A polynomial of each word's characters, wherever the word stands."""
+    power = np.full(len(chars), BASE)
+    power[0] = 1
+    sums = np.concatenate(([np.uint64(0)], np.cumsum(BYTE_VALUES[chars] * np.cumprod(power))))
+    power[1:] = UNDO
+    return (sums[ends] - sums[starts]) * np.cumprod(power)[starts]
+
+
 def word_hashes(texts: pa.Array, table: np.ndarray = SPACED_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """``(hashes, firsts)``: 64-bit hashes of all words in order; text ``i`` has
     the words ``firsts[i]`` to ``firsts[i + 1]`` - 1.
@@ -57,9 +69,10 @@ def word_hashes(texts: pa.Array, table: np.ndarray = SPACED_WORDS) -> tuple[np.n
     breaks[bounds] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | breaks) & np.append(chars != 0, False))
     ends = np.flatnonzero(inside[:-1] & (~inside[1:] | breaks))
-    power = np.full(size, BASE)
-    power[0] = 1
-    sums = np.concatenate(([np.uint64(0)], np.cumsum(BYTE_VALUES[chars] * np.cumprod(power))))
-    power[1:] = UNDO
-    hashes = (sums[ends] - sums[starts]) * np.cumprod(power)[starts]
+    hashes = np.empty(len(starts), np.uint64)
+    # Sums take eight bytes a character, so a long text is hashed in runs of words.
+    cuts = np.unique(np.searchsorted(starts, np.arange(0, size + SLICE_BYTES, SLICE_BYTES)))
+    for i, j in zip(cuts, cuts[1:]):
+        base = starts[i]
+        hashes[i:j] = run_hashes(chars[base:ends[j - 1]], starts[i:j] - base, ends[i:j] - base)
     return mix(hashes), np.searchsorted(starts, bounds)

@@ -19,6 +19,7 @@ from flowtables.llm.importance import resample
 from flowtables.llm.jaccard_join import linked_classes
 from flowtables.llm.language import identify_language, learn_profiles
 from flowtables.llm.line_dedup import drop_repeated_lines
+from flowtables.llm.quality_rules import judge_texts
 from flowtables.llm.shared import read_corpus, with_offsets, write_and_reread
 from flowtables.llm.sharding import assign_shards
 from flowtables.llm.token_files import read_token_files, write_token_files
@@ -172,3 +173,9 @@ def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
     components = F.array_join(F.col("centroid").cast("array<string>"), ",")
     return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
                         F.sha2(components, 256).alias("centroid_sha256"))
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of every document's text, and whether the quality rules keep it."""
+    judged = judge_texts(read_corpus(spark, folder).select("doc_id", "text"), "text")
+    return judged.select("doc_id", "quality.*")
