@@ -19,7 +19,6 @@ import re
 import uuid
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 
 from flowtables.llm.bpe import byte_symbols, pieces, vocabulary
 
-BLOCK_BYTES = 6_000_000  # texts of one block; a longer text is a block of its own
+BLOCK_BYTES = 2_500_000  # texts of one block; a longer text is a block of its own
 LANE_TOKENS = 256  # longer documents are merged in several places at once
 LONG_SPACE = 100_000  # longer runs of white space exceed the encoder's stack and are merged here
 # How byte-level vocabularies cut a text into words.
@@ -58,11 +57,12 @@ class ByteLevel(TokenTable):
         super().__init__([by_id.get(i, b"") for i in range(max(by_id) + 1)])
         self.encode_ordinary = tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ids,
                                                  special_tokens={}).encode_ordinary
-        self.merge = vocabulary(tokenizer_json).merge
+        self.tokenizer_json = tokenizer_json
 
     def encode(self, text: str) -> list[int]:
         if len(text) > LONG_SPACE and re.search(rf"\s{{{LONG_SPACE}}}", text):
-            return [i for word in pieces(text) for i in self.merge(word.encode())]
+            merge = vocabulary(self.tokenizer_json).merge
+            return [i for word in pieces(text) for i in merge(word.encode())]
         return self.encode_ordinary(text)
 
 
@@ -151,19 +151,17 @@ def unpack(packed: bytes) -> np.ndarray:
 def align_block(texts: Sequence[str | None], a: ByteLevel, b: Pieces) -> dict[str, list]:
     """The columns of :data:`ALIGNED` for the texts of one block."""
     n = len(texts)
-    a_lists, b_lists = [], []
+    sides: list[tuple[np.ndarray, np.ndarray]] = []
     for text in texts:
-        b_list = b.encode(text) if text else []
+        a_list, b_list = [], b.encode(text) if text else []
         if b_list and b"".join(map(b.tokens.__getitem__, b_list)) == b" " + text.encode():
-            a_lists.append(a.encode(" " + text))
-            b_lists.append(b_list)
+            a_list = a.encode(" " + text)
         else:  # nothing to align, or the pieces don't give the text back
-            a_lists.append([])
-            b_lists.append([])
-    n_a, n_b = np.array([*map(len, a_lists)]), np.array([*map(len, b_lists)])
-    a_ids = np.fromiter(chain.from_iterable(a_lists), np.int64, n_a.sum())
-    b_ids = np.fromiter(chain.from_iterable(b_lists), np.int64, n_b.sum())
-    del a_lists, b_lists
+            b_list = []
+        sides.append((np.array(a_list, np.int32), np.array(b_list, np.int32)))
+    n_a, n_b = np.array([(len(x), len(y)) for x, y in sides]).T
+    a_ids, b_ids = (np.concatenate(side).astype(np.int64) for side in zip(*sides))
+    del sides
     firsts = np.concatenate(([0], np.cumsum(n_a)))
     links_a, links_b, cuts_a, cuts_b = merge_in_lockstep(
         np.cumsum(a.lengths[a_ids]), np.cumsum(b.lengths[b_ids]), firsts)
