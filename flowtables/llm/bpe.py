@@ -17,7 +17,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowtables.llm.shared import shared_file_system
+from flowtables.llm.shared import shared_file_system, write_and_reread
 from flowtables.session import new_run_folder
 
 # How byte-level vocabularies cut a text into words.
@@ -54,8 +54,12 @@ class Vocabulary:
     """Tokens as bytes, merge ranks and special tokens of a byte-level BPE file."""
 
     def __init__(self, tokenizer_json: str):
+        from tokenizers import Tokenizer
+
         spec = json.loads(tokenizer_json)
         symbols = byte_symbols()
+        self.model = Tokenizer.from_str(tokenizer_json).model
+        self.symbols = {b: c for c, b in symbols.items()}
         as_bytes = lambda token: bytes(symbols[c] for c in token)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.ids = {as_bytes(t): i for t, i in spec["model"]["vocab"].items() if t not in self.special}
@@ -67,23 +71,12 @@ class Vocabulary:
 
     def merge(self, word: bytes) -> list[int]:
         """Join the pair of least rank, leftmost first, until none is left."""
-        if len(word) > LONG_WORD:
-            return self.merge_long(word)
-        parts = [word[i:i + 1] for i in range(len(word))]
-        rank, worst = self.ranks.get, len(self.ranks)
-        ranks = [rank(pair, worst) for pair in zip(parts, parts[1:])]
-        while ranks and (best := min(ranks)) < worst:
-            i = ranks.index(best)
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
-            del ranks[i]
-            if i < len(ranks):
-                ranks[i] = rank((parts[i], parts[i + 1]), worst)
-            if i:
-                ranks[i - 1] = rank((parts[i - 1], parts[i]), worst)
-        return [self.ids[p] for p in parts]
+        if len(word) <= LONG_WORD:
+            return [t.id for t in self.model.tokenize(word.decode("latin-1").translate(self.symbols))]
+        return self.merge_long(word)
 
     def merge_long(self, word: bytes) -> list[int]:
-        """The same with a heap of pairs, for words of any length."""
+        """The same with a heap of pairs, whose time grows little faster than the word."""
         parts: list[bytes | None] = [word[i:i + 1] for i in range(len(word))]
         left, right = list(range(-1, len(word) - 1)), list(range(1, len(word) + 1))
         heap = [(r, i, pair) for i, pair in enumerate(zip(parts, parts[1:])) if (r := self.ranks.get(pair)) is not None]
@@ -145,47 +138,58 @@ def compile_lexicon(words: dict[bytes, list[int]]) -> bytes:
     below = []  # words accepted from each state on; targets come before their sources
     for accepting, arcs in arcs_of:
         below.append(accepting + sum(below[t] for _, t in arcs))
-    labels, targets, adds, firsts = bytearray(), [], [], [0]
-    for accepting, arcs in arcs_of:
+    labels, targets, adds = [], [], []
+    for state, (accepting, arcs) in enumerate(arcs_of):
         skipped = int(accepting)
         for label, target in arcs:
-            labels.append(label)
+            labels.append(state << 8 | label)
             targets.append(target)
             adds.append(skipped)
             skipped += below[target]
-        firsts.append(len(targets))
     outputs = [words[w] for w in sorted(words)]
-    sections = [labels, array("I", targets), array("I", adds), array("I", firsts),
-                bytes(accepting for accepting, _ in arcs_of),
+    sections = [array("Q", labels), array("I", targets), array("I", adds), bytes(accepting for accepting, _ in arcs_of),
                 array("I", accumulate(map(len, outputs), initial=0)), array("I", (i for o in outputs for i in o))]
     blocks = [bytes(s) for s in sections]
-    blocks = [b + bytes(-len(b) % 4) for b in blocks]
-    return array("I", [root, *map(len, blocks)]).tobytes() + b"".join(blocks)
+    blocks = [b + bytes(-len(b) % 8) for b in blocks]
+    return array("Q", [root, *map(len, blocks)]).tobytes() + b"".join(blocks)
 
 
 class Lexicon:
     """A compiled lexicon, read in place from a mapped file or other buffer."""
 
     def __init__(self, data):
-        view = memoryview(data)
-        self.root, *sizes = view[:32].cast("I")
-        ends = list(accumulate(sizes, initial=32))
-        self.labels = data
-        self.at = ends[0]
-        block = lambda k, kind: view[ends[k]:ends[k + 1]].cast(kind)
-        self.targets, self.adds, self.firsts = block(1, "I"), block(2, "I"), block(3, "I")
-        self.accepts, self.cuts, self.ids = block(4, "B"), block(5, "I"), block(6, "I")
-
-    def get(self, word: bytes) -> list[int] | None:
-        state, place = self.root, 0
-        for i in range(len(word)):
-            arc = self.labels.find(word[i:i + 1], self.at + self.firsts[state], self.at + self.firsts[state + 1])
-            if arc < 0:
-                return None
-            arc -= self.at
-            place += self.adds[arc]
-            state = self.targets[arc]
-        return list(self.ids[self.cuts[place]:self.cuts[place + 1]]) if self.accepts[state] else None
+        self.root, *sizes = np.frombuffer(data, np.uint64, 7).tolist()
+        ends = list(accumulate(sizes, initial=56))
+        kinds = [np.uint64, np.uint32, np.uint32, np.bool_, np.uint32, np.uint32]
+        # Arcs are in order of their state and label; ``cuts`` bounds each word's part of ``ids``.
+        self.arcs, self.targets, self.adds, self.accepts, self.cuts, self.ids = (
+            np.frombuffer(data, kind, (end - start) // np.dtype(kind).itemsize, start)
+            for kind, start, end in zip(kinds, ends, ends[1:]))
+
+    def find(self, words: list[bytes]) -> list[bytes | None]:
+        """Each word's ids, packed, or None; all words follow their arcs at once."""
+        text = np.frombuffer(b"".join(words), np.uint8)
+        lengths = np.array([*map(len, words)], np.int64)
+        starts = np.cumsum(lengths) - lengths
+        states, places = np.full(len(words), self.root, np.uint64), np.zeros(len(words), np.int64)
+        found = np.ones(len(words), bool)
+        walking = np.flatnonzero(lengths) if len(self.arcs) else np.zeros(0, np.int64)
+        found[lengths > 0] = len(self.arcs) > 0
+        step = 0
+        while len(walking):
+            wanted = states[walking] << np.uint64(8) | text[starts[walking] + step]
+            arc = np.minimum(np.searchsorted(self.arcs, wanted), len(self.arcs) - 1)
+            known = self.arcs[arc] == wanted
+            found[walking[~known]] = False
+            walking, arc = walking[known], arc[known]
+            states[walking] = self.targets[arc]
+            places[walking] += self.adds[arc]
+            step += 1
+            walking = walking[lengths[walking] > step]
+        found &= self.accepts[states.astype(np.int64)]
+        places[~found] = 0
+        return [self.ids[i:j].tobytes() if ok else None for ok, i, j in zip(
+            found.tolist(), self.cuts[places].tolist(), self.cuts[np.minimum(places + 1, len(self.cuts) - 1)].tolist())]
 
 
 # --- over tables ------------------------------------------------------------
@@ -198,13 +202,22 @@ def pieces(text: str) -> Iterable[str]:
     return [first, *map(" ".__add__, rest)]
 
 
+def single_word(run: str) -> bool:
+    """Whether a run is letters after at most one space, which is never cut."""
+    return (run[1:] if run[:1] == " " else run).isalpha()
+
+
 def frequent_words(df: DataFrame, text: str, n: int) -> list[str]:
-    """The ``n`` most frequent words of all texts, ties in order of the word."""
+    """The most frequent words of all texts, ``n`` at most, without those that occur once.
+
+    Words are taken by classes of similar frequency, each whole or not at all,
+    so only the words wanted reach the driver.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def words(runs: Counter) -> pa.RecordBatch:
             found: Counter = Counter()
             for run, times in runs.items():
-                for word in WORD.findall(run):
+                for word in (run,) if single_word(run) else WORD.findall(run):
                     if len(word) <= LONG_WORD:
                         found[word] += times
             return pa.RecordBatch.from_arrays(
@@ -221,8 +234,11 @@ def frequent_words(df: DataFrame, text: str, n: int) -> list[str]:
         yield words(runs)
 
     counts = df.select(text).mapInArrow(count, "word string, n bigint")
-    top = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(n)
-    return [r.word for r in top.collect()]
+    totals = counts.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
+    totals = write_and_reread(totals.select("word", F.floor(8 * F.log2("n")).alias("class")), "words")
+    classes = totals.groupBy("class").count().orderBy(F.desc("class")).collect()  # 8 for each doubling
+    upto = [r["class"] for r, size in zip(classes, accumulate(r["count"] for r in classes)) if size <= n]
+    return [r.word for r in totals.where(F.col("class") >= upto[-1]).select("word").collect()] if upto else []
 
 
 def publish_lexicon(df: DataFrame, text: str, tokenizer_json: str, words: int = 50_000) -> str:
@@ -250,27 +266,35 @@ class Encoder(dict):
         super().__init__()
         self.vocab, self.lexicon = vocab, lexicon
 
-    def __missing__(self, run: str) -> bytes:
-        words = WORD.findall(run)
-        if len(words) > 1:  # such as a word and the comma after it
-            packed = b"".join(map(self.__getitem__, words))
-        else:
-            key = run.encode()
-            known = self.lexicon.get(key)
-            packed = array("I", self.vocab.merge(key) if known is None else known).tobytes()
-        if len(run) <= LONG_WORD:
-            if len(self) >= KEPT_WORDS:
-                self.clear()
-            self[run] = packed
-        return packed
-
-    def encode(self, text: str) -> bytes:
+    def learn(self, runs: Iterable[str]) -> None:
+        """Resolve new runs, such as a word or a word and the comma after it."""
+        cut = {run: (run,) if single_word(run) else WORD.findall(run) for run in runs}
+        words = list({word for found in cut.values() for word in found}.difference(self))
+        keys = [word.encode() for word in words]
+        for word, key, known in zip(words, keys, self.lexicon.find(keys)):
+            self[word] = array("I", self.vocab.merge(key)).tobytes() if known is None else known
+        for run, found in cut.items():
+            if len(found) != 1:
+                self[run] = b"".join(map(self.__getitem__, found))
+
+    def runs(self, text: str) -> Iterable[str]:
         if self.vocab.cut is None or not any(s in text for s in self.vocab.special):
-            return b"".join(map(self.__getitem__, pieces(text)))
-        return b"".join(
-            array("I", [self.vocab.special[part]]).tobytes() if part in self.vocab.special
-            else b"".join(map(self.__getitem__, pieces(part)))
-            for part in self.vocab.cut.split(text) if part)
+            return pieces(text)
+        return [run for part in self.vocab.cut.split(text)
+                for run in ((part,) if part in self.vocab.special else pieces(part))]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        if len(self) > KEPT_WORDS:
+            self.clear()
+        self.update((text, array("I", [i]).tobytes()) for text, i in self.vocab.special.items())
+        cut = [self.runs(text) for text in texts]
+        new = set(chain.from_iterable(cut)).difference(self)
+        self.learn(new)
+        packed = [b"".join(map(self.__getitem__, runs)) for runs in cut]
+        for run in new:
+            if len(run) > LONG_WORD:
+                del self[run]
+        return packed
 
 
 @lru_cache(maxsize=2)
@@ -290,7 +314,7 @@ def encode(df: DataFrame, text: str, tokenizer_json: str, lexicon: str, out: str
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = encoder(tokenizer_json, lexicon)
         for batch in batches:
-            packed = [words.encode(t or "") for t in batch.to_pylist()]
+            packed = words.encode(batch.fill_null("").to_pylist())
             cuts = np.array([0, *accumulate(len(p) // 4 for p in packed)], np.int32)
             yield pa.ListArray.from_arrays(pa.array(cuts), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 

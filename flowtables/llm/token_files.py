@@ -28,12 +28,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowtables.llm.bpe import byte_symbols
 from flowtables.llm.shared import shared_file_system
 
 # A space before white space or the end belongs to a longer run of white space.
 IRREGULAR_SPACE = re.compile(r" (?:\s|\Z)")
 KEPT_WORDS = 1_000_000  # words whose ids a worker remembers before it starts anew
 LONG_WORD = 64  # longer ones are not remembered
+LATIN_END = "\u0250"  # letters before this have been letters in every version of Unicode
 
 
 class WordEncoder(dict):
@@ -52,6 +54,8 @@ class WordEncoder(dict):
         self.code = {2: "H", 4: "I"}[width]
         self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         self.marks = {m: self.whole(m) for m in ".,"}
+        self.tokenize = tokenizer.model.tokenize
+        self.symbols = {b: c for c, b in byte_symbols().items()}
 
     def whole(self, text: str) -> bytes:
         return array(self.code, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -59,6 +63,9 @@ class WordEncoder(dict):
     def __missing__(self, word: str) -> bytes:
         if len(word) > 1 and word[-1] in self.marks and word[-2].isalpha():
             ids = self[word[:-1]] + self.marks[word[-1]]  # a mark after a letter is a piece of its own
+        elif len(word) <= LONG_WORD and word.isalpha() and max(word) < LATIN_END:  # never cut, so only to be merged
+            symbols = f" {word}".encode().decode("latin-1").translate(self.symbols)
+            ids = array(self.code, [t.id for t in self.tokenize(symbols)]).tobytes()
         else:
             ids = self.whole(" " + word)
         if len(word) <= LONG_WORD:

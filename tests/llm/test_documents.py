@@ -5,6 +5,7 @@ import math
 import os
 import re
 import zlib
+from array import array
 from collections import Counter
 
 import pytest
@@ -116,8 +117,8 @@ def test_encoding_and_decoding_equal_the_tokenizer(spark, odd_texts, tokenizer):
 def test_lexicon_is_minimal_and_exact():
     words = {w.encode(): [i, i + 1][:i % 3] for i, w in enumerate(["", "tap", "taps", "top", "tops", "é", "stop", "stops"])}
     lexicon = bpe.Lexicon(bpe.compile_lexicon(words))
-    assert {w: lexicon.get(w) for w in words} == words
-    assert lexicon.get(b"ta") is None and lexicon.get(b"tapss") is None
+    assert lexicon.find([*words, b"ta", b"tapss", b"x"]) == [*(array("I", ids).tobytes() for ids in words.values()), *[None] * 3]
+    assert bpe.Lexicon(bpe.compile_lexicon({})).find([b"", b"a"]) == [None, None]
     small = bpe.Lexicon(bpe.compile_lexicon({a + b: [1] for a in (b"a", b"b", b"c") for b in (b"ing", b"ed")}))
     assert len(small.accepts) <= 8  # the endings are stored once, not once per beginning
 
