@@ -32,7 +32,8 @@ DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # One CSV field after a separator: a quoted field (doubled quotes inside,
 # anything up to the next comma after the closing quote), a quoted field left
 # open to the end of the line, or a plain field in which quotes are literal.
-_CSV_FIELD = r',("(?:[^"]|"")*"[^,]*|"(?:[^"]|"")*$|[^,]*)'
+# Quoted text is never given back (*+), so fields of any length can be read.
+_CSV_FIELD = r',("(?:[^"]|"")*+"[^,]*|"(?:[^"]|"")*+$|[^,]*)'
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -59,8 +60,8 @@ def csv_fields(line: Column) -> Column:
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
 
     def unquote(f: Column) -> Column:
-        inner = F.regexp_extract(f, r'^"((?:[^"]|"")*)"?([^,]*)$', 1)
-        rest = F.regexp_extract(f, r'^"((?:[^"]|"")*)"?([^,]*)$', 2)
+        inner = F.regexp_extract(f, r'^"((?:[^"]|"")*+)"?([^,]*)$', 1)
+        rest = F.regexp_extract(f, r'^"((?:[^"]|"")*+)"?([^,]*)$', 2)
         quoted = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)
         return F.when(f.startswith('"'), quoted).otherwise(f)
 

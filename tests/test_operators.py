@@ -23,8 +23,8 @@ def test_rstrip_removes_unicode_trailing_space_only(spark):
 
 
 def test_normal_form_collapses_space_and_case(spark):
-    df = spark.createDataFrame([("  Roadster \t Co ",), ("ROADSTER co",)], "s string")
-    assert {r[0] for r in df.select(normalize_space_lower("s")).collect()} == {"roadster co"}
+    df = spark.createDataFrame([("  Wexmar \t Co ",), ("WEXMAR co",)], "s string")
+    assert {r[0] for r in df.select(normalize_space_lower("s")).collect()} == {"wexmar co"}
 
 
 def test_exclude_keys_keeps_nulls_and_ignores_repeats(spark):
@@ -82,6 +82,14 @@ def test_csv_fields_match_python_csv(spark):
         assert g == expected, line
 
 
+def test_long_and_open_quoted_csv_fields(spark):
+    # Made-up lines: a very long quoted field, and one whose only closing quote is doubled.
+    lines = ['1,"' + 'a,""' * 20_000 + '",2', 'x,"a"",b,c', '"' + "b" * 100_000]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    found = [r[0] for r in df.select(fo.csv_fields(F.col("line"))).collect()]
+    assert found == [next(csv.reader([x])) for x in lines] and len(found[1]) == 2
+
+
 def test_csv_fields_match_python_csv_on_feed(spark, sf001):
     lines = fo.data_lines(spark.read.parquet(os.path.join(sf001, "catalog_feed.parquet")))
     rows = lines.select("line", fo.csv_fields(F.col("line")).alias("f")).collect()
@@ -227,9 +235,9 @@ def test_approx_distinct_is_exact_for_small_groups(spark):
 
 def test_route_exclusive_cases_and_overlapping_copies(spark):
     from flowtables.operators.records import route
-    df = spark.createDataFrame([(1, "Roadster", "Women"), (2, "Other", "Men"), (3, None, "Women"),
-                                (4, "Roadster", None)], "id int, brand string, gender string")
-    out = route(df, {"brand": F.col("brand") == "Roadster"}, "default",
+    df = spark.createDataFrame([(1, "Wexmar", "Women"), (2, "Other", "Men"), (3, None, "Women"),
+                                (4, "Wexmar", None)], "id int, brand string, gender string")
+    out = route(df, {"brand": F.col("brand") == "Wexmar"}, "default",
                 {"women": F.col("gender").startswith("Women")})
     got = sorted((r.route, r.id) for r in out.collect())
     assert got == [("brand", 1), ("brand", 4), ("default", 2), ("default", 3), ("women", 1), ("women", 3)]
