@@ -65,3 +65,42 @@ def encode_tick(ts: Column, price: Column, offset: str = "+05:30") -> Column:
     js = F.to_json(F.struct(ts_text.alias("timestamp"), price.alias("stock_price")))
     b64 = F.base64(F.encode(js, "UTF-8"))
     return F.encode(F.translate(b64, "+/\r\n", "-_"), "US-ASCII")
+
+
+# A price given as a JSON string that holds exactly a JSON number.
+QUOTED_PRICE = r'(?<!\\)("stock_price"\s*:\s*)"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"'
+
+
+def _padded(text64: Column) -> Column:
+    """Base64 text with the right number of '=' at its end; a length that none makes right stays wrong."""
+    bare = F.regexp_replace(text64, "=+$", "")
+    return F.concat(bare, F.element_at(F.array(*map(F.lit, ("", "", "==", "="))), F.length(bare) % 4 + 1))
+
+
+def _unquoted(text64: Column) -> Column:
+    """Base64 of the same JSON text with a quoted price as a number; NULL without one, or if it isn't proper base64."""
+    text = F.try_to_binary(F.translate(text64, "-_", "+/"), F.lit("base64")).cast("string")
+    mended = F.encode(F.regexp_replace(text, QUOTED_PRICE, "$1$2"), "UTF-8")
+    return F.when(text64.rlike(B64URL_STRICT) & text.rlike(QUOTED_PRICE), F.translate(F.base64(mended), "+/\r\n", "-_"))
+
+
+def repair_ticks(df: DataFrame) -> DataFrame:
+    """Rejected tick messages (each ``message_id`` once) whose padding or quoted price can be put right.
+
+    Their ``payload`` is replaced by one that :func:`decode_ticks` accepts,
+    and ``fault`` says what was wrong: 'padding', 'price' or 'both'.
+    """
+    text64 = F.col("payload").cast("string")
+    padded = F.when(text64.rlike("^[A-Za-z0-9_-]*=*$"), _padded(text64))
+    tries = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(fault).alias("fault"), text.alias("text")) for i, (fault, text)
+                      in enumerate([("padding", padded), ("price", _unquoted(text64)), ("both", _unquoted(padded))])])
+    others = [c for c in df.columns if c != "payload"]
+    tried = df.select(*others, F.explode(tries).alias("try")).where("try.text is not null")
+    decoded = decode_ticks(tried.withColumn("payload", F.encode("try.text", "UTF-8")).drop(
+        "reason", "timestamp", "stock_price")).where("reason is null")
+    # Both repairs count only where neither is enough alone.
+    first = decoded.groupBy("message_id").agg(F.min_by(F.struct(*[c for c in decoded.columns if c != "message_id"]),
+                                                       "try.i").alias("r"))
+    kept = [c for c in others if c not in ("message_id", "reason", "timestamp", "stock_price")]
+    return first.select("message_id", *[F.col(f"r.{c}").alias(c) for c in (*kept, "payload")],
+                        F.col("r.try.fault").alias("fault"))

@@ -66,3 +66,31 @@ def compound_series(df: DataFrame, key: str, order: Sequence[str], factor: str,
     w = (Window.partitionBy(key).orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return df.withColumn(out, F.lit(start) * F.product(F.col(factor)).over(w))
+
+
+def first_since(df: DataFrame, key: str, time: str, tie: str, value: str, span_s: int,
+                among: dict[str, Column]) -> DataFrame:
+    """Add for each name in ``among`` the earliest row of the same key, from ``span_s`` seconds before on.
+
+    Only rows that meet the name's condition count; the column is a struct of
+    their ``time``, ``tie`` and ``value``. Of equal times the least ``tie`` is
+    earliest. A row itself counts, so with a condition that holds for all rows
+    the found one is never later than the row. Keys are cut into time slots,
+    each with the rows of one span after it, so a hot key is spread and every
+    row is passed once per slot.
+    """
+    length = max(span_s, 3600) * 1_000_000
+    at, back = F.unix_micros(time), F.unix_micros(time) - span_s * 1_000_000
+    slot = lambda t: F.floor(t / length)
+    found = F.struct(time, tie, value)
+    rows = df.select(F.col(key).alias("__key"), back.alias("__at"), slot(back).alias("__slot"), F.lit(0).alias("__order"),
+                     F.lit(None).cast(df.schema[tie].dataType).alias("__tie"), F.struct(*df.columns).alias("__row"),
+                     *[F.when(F.lit(False), found).alias(n) for n in among])
+    marks = df.select(F.col(key).alias("__key"), at.alias("__at"),
+                      F.explode(F.array_distinct(F.array(slot(at), slot(back)))).alias("__slot"), F.lit(1).alias("__order"),
+                      F.col(tie).alias("__tie"), F.when(F.lit(False), F.struct(*df.columns)).alias("__row"),
+                      *[F.when(cond, found).alias(n) for n, cond in among.items()])
+    backwards = (Window.partitionBy("__key", "__slot").orderBy(F.desc("__at"), F.desc("__order"), F.desc("__tie"))
+                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    seen = rows.unionByName(marks).withColumns({n: F.last(n, ignorenulls=True).over(backwards) for n in among})
+    return seen.where("__row is not null").select("__row.*", *among)

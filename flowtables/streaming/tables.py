@@ -1,35 +1,38 @@
-"""Tables that stream jobs keep by hour: each message once, each window up to date.
-
-A job adds every micro-batch's new messages to a table partitioned by the hour
-of their event time. Copies of a message share that time, so only those hours
-are searched for earlier copies, however late one comes. Windows that new
-messages touch are computed again from the table and replaced. Every write
-replaces its own partitions, so a batch that runs twice changes nothing. A
-table belongs to one checkpoint, whose batch numbers it holds.
+"""Tables that stream jobs keep by day and micro-batch.
+
+A job counts each message once: it keeps the ids it has seen by the day of
+their event time, which copies of a message share, and looks for earlier
+copies in the batch's own days only. Windowed jobs write, per batch, what the
+batch adds to each window; readers put these parts together. So a batch costs
+as much as its own rows, however late they come. Every write replaces its own
+partitions, and a batch that runs twice changes nothing. A table belongs to one
+checkpoint, whose batch numbers it holds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BY_BATCH = ("hour", "batch_id")
+BY_BATCH = ("day", "batch_id")
+SEEN_SCHEMA = "message_id string, day bigint, batch_id bigint"
 
 
-def hour_of(time: str) -> Column:
-    """Whole hours since 1970; 0 without a time."""
-    return F.coalesce(F.floor(F.unix_seconds(F.col(time)) / 3600).cast("bigint"), F.lit(0))
+def day_of(time: str) -> Column:
+    """Whole days since 1970; 0 without a time."""
+    return F.coalesce(F.floor(F.unix_seconds(F.col(time)) / 86_400).cast("bigint"), F.lit(0))
 
 
 def read_kept(spark: SparkSession, path: str, schema: T.StructType | str,
-              hours: Iterable[int] | None = None) -> DataFrame:
-    """The columns of ``schema`` of a kept table, or of its ``hours``; what was never written has no rows."""
+              days: Iterable[int] | None = None) -> DataFrame:
+    """The columns of ``schema`` of a kept table, or of its ``days``; what was never written has no rows."""
     if isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)
-    folders = [path] if hours is None else [f"{path}/hour={h}" for h in sorted(hours)]
+    folders = [path] if days is None else [f"{path}/day={d}" for d in sorted(days)]
     conf, new_path = spark.sparkContext._jsc.hadoopConfiguration(), spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     system = new_path(path).getFileSystem(conf)
     folders = [f for f in folders if system.exists(new_path(f))]
@@ -38,44 +41,27 @@ def read_kept(spark: SparkSession, path: str, schema: T.StructType | str,
     return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)
 
 
-def write_kept(df: DataFrame, path: str, by: tuple[str, ...] = ("hour",), fmt: str = "parquet") -> None:
-    """Replace the partitions that ``df`` has rows for; a large hour is split over several tasks."""
-    (df.hint("rebalance", F.col("hour")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*by).format(fmt).save(path))
+def write_kept(df: DataFrame, path: str, by: tuple[str, ...] = BY_BATCH) -> None:
+    """Replace the partitions that ``df`` has rows for; a large one is split over several tasks."""
+    (df.hint("rebalance", *map(F.col, by)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy(*by).parquet(path))
 
 
-def add_new(messages: DataFrame, time: str, path: str, batch_id: int) -> DataFrame:
-    """Add the messages that no earlier batch has added to the table at ``path``; return these.
+@contextmanager
+def new_messages(messages: DataFrame, time: str, path: str, batch_id: int) -> Iterator[DataFrame]:
+    """The ``messages`` that no earlier batch had, with ``day`` and ``batch_id``; their ids join the table at ``path``.
 
-    ``messages`` has each ``message_id`` once.
+    ``messages`` has each ``message_id`` once. The rows are held until the block ends.
     """
     spark = messages.sparkSession
-    rows = messages.withColumns({"hour": hour_of(time), "batch_id": F.lit(batch_id).cast("bigint")})
-    rows.persist()
+    rows = messages.withColumns({"day": day_of(time), "batch_id": F.lit(batch_id).cast("bigint")}).persist()
+    new = rows
     try:
-        hours = [r.hour for r in rows.select("hour").distinct().collect()]
-        earlier = read_kept(spark, path, rows.schema, hours).where(F.col("batch_id") < batch_id)
-        write_kept(rows.join(earlier.select("hour", "message_id"), ["hour", "message_id"], "left_anti"), path, BY_BATCH)
+        days = [r.day for r in rows.select("day").distinct().collect()]
+        earlier = read_kept(spark, path, SEEN_SCHEMA, days).where(F.col("batch_id") < batch_id)
+        new = rows.join(earlier.select("day", "message_id"), ["day", "message_id"], "left_anti").persist()
+        write_kept(new.select("message_id", *BY_BATCH), path)
+        yield new
     finally:
+        new.unpersist()
         rows.unpersist()
-    return read_kept(spark, path, rows.schema, hours).where(F.col("batch_id") == batch_id)
-
-
-def refresh_windows(new: DataFrame, time: str, messages: str, path: str, summarize: Callable[[DataFrame], DataFrame],
-                    size: str, period: str | None = None) -> list[int]:
-    """Bring the windows at ``path`` up to date with the ``new`` rows of the table ``messages``.
-
-    ``summarize`` turns rows with their window ``w`` into one or more rows per
-    window, with its ``window_start``. Whole hours of windows are replaced;
-    returns these hours.
-    """
-    in_windows = lambda df: df.withColumn("w", F.window(time, size, period or size))
-    length = F.unix_seconds("w.end") - F.unix_seconds("w.start")
-    touched = in_windows(new).select(hour_of("w.start").alias("hour"), length.alias("length")).distinct().collect()
-    hours = [t.hour for t in touched]
-    # The last window that starts in an hour reaches into later ones.
-    reached = {t.hour + i for t in touched for i in range((3599 + t.length) // 3600 + 1)}
-    rows = read_kept(new.sparkSession, messages, new.schema, reached)
-    windows = summarize(in_windows(rows)).withColumn("hour", hour_of("window_start"))
-    write_kept(windows.where(F.col("hour").isin(hours)), path)
-    return hours

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from flowtables.sources.tables import TEXT_MESSAGES_SCHEMA, TICK_MESSAGES_SCHEMA
 from flowtables.streaming import jobs
 from flowtables.streaming.source import read_messages, read_topic
-from flowtables.streaming.tables import add_new, read_kept
+from flowtables.streaming.tables import new_messages, read_kept
 from flowtables.plans.ticks import export_ticks
 
 T0 = dt.datetime(2024, 3, 4, 10, 0, 0)
@@ -51,7 +51,7 @@ def test_word_count_resumes_without_loss_or_repeats(spark, tmp_path):
     _land(spark, src, second)
     q = jobs.stream_word_count(_stream(spark, src), out, chk, "store-notes", "15 seconds")
     q.awaitTermination()
-    rows = read_kept(spark, f"{out}/windows", jobs.WORD_COUNT_SCHEMA).collect()
+    rows = jobs.read_word_counts(spark, out).collect()
     got = {(r.window_start, r.word): r["count"] for r in rows}
     assert len(got) == len(rows), "a window result was written twice"
     w0, w15, w30 = T0, T0 + dt.timedelta(seconds=15), T0 + dt.timedelta(seconds=30)
@@ -84,10 +84,8 @@ def test_digest_orders_bodies(spark, tmp_path):
     rows = [_msg(2, "second", 10), _msg(1, "first", 10), _msg(3, "third", 12), _msg(4, "next window", 31)]
     _land(spark, src, rows)
     jobs.stream_digest(_stream(spark, src), out, chk, "store-notes", "30 seconds").awaitTermination()
-    got = {r.window_start: (r.message_count, r.digest) for r in spark.read.parquet(f"{out}/rows").collect()}
+    got = {r.window_start: (r.message_count, r.digest) for r in jobs.read_digests(spark, out).collect()}
     assert got == {T0: (3, "first\nsecond\nthird"), T0 + dt.timedelta(seconds=30): (1, "next window")}
-    text = sorted(r.value for r in spark.read.text(f"{out}/text").collect())
-    assert text == sorted(["first", "second", "third", "next window"])
 
 
 def test_first_receipts_stream_drops_late_copies(spark, tmp_path):
@@ -97,7 +95,7 @@ def test_first_receipts_stream_drops_late_copies(spark, tmp_path):
     jobs.stream_first_receipts(s, out, chk).awaitTermination()
     _land(spark, src, [_msg(1, "x", 1, recv_sec=7200), _msg(3, "z", 3)])
     jobs.stream_first_receipts(s, out, chk).awaitTermination()
-    got = {r.message_id: r.received_at for r in spark.read.parquet(out).collect()}
+    got = {r.message_id: r.received_at for r in spark.read.parquet(f"{out}/messages").collect()}
     assert got == {"id1": T0 + dt.timedelta(seconds=3), "id2": T0 + dt.timedelta(seconds=2.5),
                    "id3": T0 + dt.timedelta(seconds=3.5)}
 
@@ -134,17 +132,21 @@ TICKS = [[_tick(1, "2030-01-01 00:00:00.0+00:00", 5), _tick(2, "2024-03-04 10:59
           _tick(4, "2024-03-03 21:00:00.0+00:00", 8), _tick(5, "no time", 9)]]
 
 
-@pytest.mark.parametrize("start, table, schema, parts", [
-    (partial(jobs.stream_word_count, topic="store-notes"), "windows", jobs.WORD_COUNT_SCHEMA, TEXTS),
-    (partial(jobs.stream_archive, topic="store-notes"), "archive", jobs.ARCHIVE_SCHEMA, TEXTS),
-    (partial(jobs.stream_digest, topic="store-notes"), "rows", jobs.DIGEST_SCHEMA, TEXTS),
-    (jobs.stream_grocery_load, "grocery", "message_id string, item_outlet_sales double", TEXTS),
-    (jobs.stream_first_receipts, "", TEXT_MESSAGES_SCHEMA, TEXTS),
-    (jobs.stream_tick_ingest, "ticks", jobs.TICK_SCHEMA, TICKS),
-    (jobs.stream_tick_ohlc, "windows", jobs.OHLC_SCHEMA, TICKS),
-    (jobs.stream_sliding_averages, "windows", jobs.AVERAGES_SCHEMA, TICKS),
+def table(name, schema):
+    return lambda spark, out: read_kept(spark, f"{out}/{name}", schema)
+
+
+@pytest.mark.parametrize("start, read, parts", [
+    (partial(jobs.stream_word_count, topic="store-notes"), jobs.read_word_counts, TEXTS),
+    (partial(jobs.stream_archive, topic="store-notes"), table("archive", jobs.ARCHIVE_SCHEMA), TEXTS),
+    (partial(jobs.stream_digest, topic="store-notes"), jobs.read_digests, TEXTS),
+    (jobs.stream_grocery_load, table("grocery", "message_id string, item_outlet_sales double"), TEXTS),
+    (jobs.stream_first_receipts, table("messages", TEXT_MESSAGES_SCHEMA), TEXTS),
+    (jobs.stream_tick_ingest, table("ticks", jobs.TICK_SCHEMA), TICKS),
+    (jobs.stream_tick_ohlc, jobs.read_ohlc, TICKS),
+    (jobs.stream_sliding_averages, jobs.read_sliding_averages, TICKS),
 ], ids=["words", "archive", "digest", "grocery", "receipts", "ticks", "ohlc", "averages"])
-def test_late_rows_after_a_stop_give_the_result_of_one_run(spark, tmp_path, start, table, schema, parts):
+def test_late_rows_after_a_stop_give_the_result_of_one_run(spark, tmp_path, start, read, parts):
     message_schema = TICK_MESSAGES_SCHEMA if parts is TICKS else TEXT_MESSAGES_SCHEMA
 
     def result(name, runs):
@@ -152,19 +154,62 @@ def test_late_rows_after_a_stop_give_the_result_of_one_run(spark, tmp_path, star
         for rows in runs:
             _land(spark, src, rows, message_schema)
             start(read_messages(spark, "parquet", message_schema, src), out, chk).awaitTermination()
-        return sorted(map(repr, read_kept(spark, f"{out}/{table}".rstrip("/"), schema).collect()))
+        return sorted(map(repr, read(spark, out).collect()))
 
     whole = result("whole", [parts[0] + parts[1]])
     assert len(whole) > 1
     assert result("parts", parts) == whole
 
 
+def test_alerts_follow_late_ticks(spark, tmp_path):
+    src, out, chk = (str(tmp_path / n) for n in ("src", "out", "chk"))
+    tick = lambda i, clock, price, symbol="KVRA": _tick(i, f"2024-03-04 {clock}+00:00", i, price, symbol)
+    steps = [  # made-up ticks, and the alerts (tick, base price) that hold after each step
+        ([tick(1, "10:58:00.0", 100.0), tick(2, "11:00:00.0", 103.0), tick(3, "11:03:00.0", 103.0), tick(9, "11:03:00.0", 1.0, "B")],
+         {("t2", 100.0), ("t3", 100.0)}),
+        ([tick(4, "10:57:59.0", 103.0), tick(5, "11:08:00.0", 100.5)], {("t1", 103.0), ("t3", 100.0), ("t5", 103.0)}),
+        ([tick(4, "10:57:59.0", 103.0), tick(6, "10:55:00.0", 0.0)], {("t3", 100.0), ("t5", 103.0)}),
+    ]
+    for rows, expected in steps:
+        _land(spark, src, rows, TICK_MESSAGES_SCHEMA)
+        jobs.stream_price_alerts(_stream(spark, src, TICK_MESSAGES_SCHEMA), out, chk).awaitTermination()
+        assert {(r.message_id, r.base_price) for r in jobs.read_alerts(spark, out).collect()} == expected
+
+
+def test_repaired_ticks_are_loaded_once(spark, tmp_path):
+    src, out, loaded = (str(tmp_path / n) for n in ("src", "out", "loaded"))
+
+    def message(i, price, change=lambda text: text):  # made up for the test, with its fault
+        body = '{"timestamp": "2024-03-04 11:00:00.0+00:00", "stock_price": %s}' % price
+        text = change(base64.urlsafe_b64encode(body.encode()).decode())
+        return (f"t{i}", None if i == 2 else "KVRA", bytearray(text.encode()), T0, T0)
+
+    bare = lambda text: text.rstrip("=")
+    first = [message(1, "10.5", bare), message(2, '"7.5"'), message(3, '"-1e2"', bare), message(4, "11.5"),
+             message(5, '" 7"'), message(6, '"x"'), message(7, "12.5", lambda t: t[:-9])]
+    second = [message(1, "10.5", bare), message(8, "10.5", lambda t: t + "=="), message(9, "1", lambda t: "+" + t),
+              message(10, "null")]
+    for rows in (first, second):
+        _land(spark, src, rows, TICK_MESSAGES_SCHEMA)
+        jobs.stream_tick_repairs(_stream(spark, src, TICK_MESSAGES_SCHEMA), out, f"{out}-chk").awaitTermination()
+        topic = read_topic(spark, f"{out}/repaired", TICK_MESSAGES_SCHEMA)
+        jobs.stream_tick_ingest(topic, loaded, f"{loaded}-chk").awaitTermination()
+    ticks = read_kept(spark, f"{loaded}/ticks", jobs.TICK_SCHEMA).collect()
+    assert sorted((r.message_id, r.symbol, r.stock_price) for r in ticks if r.message_id != "t2") == [
+        ("t1", "KVRA", 10.5), ("t3", "KVRA", -100.0), ("t8", "KVRA", 10.5)]
+    assert [(r.symbol, r.stock_price) for r in ticks if r.message_id == "t2"] == [(None, 7.5)]
+    faults = {r.message_id: r.fault for r in read_kept(spark, f"{out}/repaired", jobs.REPAIRED_SCHEMA).collect()}
+    assert faults == {"t1": "padding", "t2": "price", "t3": "both", "t8": "padding"}
+    rejects = {r.message_id: bytes(r.payload) for r in read_kept(spark, f"{out}/rejects", TICK_MESSAGES_SCHEMA).collect()}
+    assert rejects == {r[0]: bytes(r[2]) for r in first + second if r[0] in ("t5", "t6", "t7", "t9", "t10")}
+
+
 def test_batch_that_runs_twice_changes_nothing(spark, tmp_path):
     rows = spark.createDataFrame([_msg(1, "x", 1), _msg(2, "y", 4000)], TEXT_MESSAGES_SCHEMA)
     for batch_id, batch in [(0, rows.where("message_id = 'id1'")), (1, rows), (1, rows)]:
-        new = add_new(batch, "publish_time", f"{tmp_path}/kept", batch_id)
-        assert [r.message_id for r in new.collect()] == [f"id{batch_id + 1}"]
-    assert read_kept(spark, f"{tmp_path}/kept", TEXT_MESSAGES_SCHEMA).count() == 2
+        with new_messages(batch, "publish_time", f"{tmp_path}/seen", batch_id) as new:
+            assert [r.message_id for r in new.collect()] == [f"id{batch_id + 1}"]
+    assert read_kept(spark, f"{tmp_path}/seen", "message_id string").count() == 2
 
 
 def test_stream_lines_and_messages_sinks(spark, tmp_path):
