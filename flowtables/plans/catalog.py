@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from flowtables.functions.text import normalize_space_lower, rstrip_space
 from flowtables.operators import keyed
+from flowtables.operators.neighbours import most_similar
+from flowtables.operators.partitioning import spread
 from flowtables.operators.records import route
+from flowtables.operators.similarity import near_duplicate_clusters, token_sets
 from flowtables.session import new_run_folder, use_utc
 from flowtables.sinks.files import write_routes
 from flowtables.sources import tables
@@ -320,11 +323,16 @@ def catalog_routes(spark: SparkSession, folder: str, brand: str | None = None,
 def near_duplicate_descriptions(spark: SparkSession, folder: str) -> DataFrame:
     """Products whose descriptions are near copies (Jaccard >= 0.8 of word
     sets), clustered through chains of near copies."""
-    from flowtables.operators.similarity import near_duplicate_clusters
     p = tables.products(spark, folder).select("product_id", "description")
     return near_duplicate_clusters(p, "product_id", "description")
 
 
+def similar_products(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """For each product up to ``k`` others with the most similar descriptions, by their distinct words."""
+    words = token_sets(tables.products(spark, folder), "product_id", "description")
+    return most_similar(spread(words), "id", "tokens", k).withColumnRenamed("id", "product_id")
+
+
 BRAND_DISCOUNT_DEPTH_SQL = "WITH" + SURVIVORS_CTE + r"""
 SELECT brand_name, CAST(count(*) AS BIGINT) AS products,
   CAST(count(discount_price) AS BIGINT) AS discounted,
