@@ -8,7 +8,7 @@ number of lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowtables.functions.text import strip_one_cr
@@ -42,6 +42,33 @@ def data_lines(lines: DataFrame) -> DataFrame:
             .select("file_name", "line_no", strip_one_cr("line").alias("line")))
 
 
+def with_sections(lines: DataFrame, header: str = FEED_HEADER, run: int = 1_000_000) -> DataFrame:
+    """Number the lines of joined files within the file that each came from.
+
+    A line that equals ``header``, but for a byte-order mark before and a
+    carriage return after it, starts a section. Added are ``is_header``,
+    ``section`` (headers up to the line, 0 before the first) and
+    ``section_line`` (1 for the header; before the first one ``line_no``).
+    Lines are numbered in runs of ``run`` lines, each going on from the headers
+    before it, so a file of any length is shared among tasks.
+    """
+    is_header = F.regexp_replace(strip_one_cr("line"), r"^\x{FEFF}", "") == header
+    marked = lines.withColumns({"is_header": is_header, "__run": F.floor(F.col("line_no") / run)})
+    runs = marked.groupBy("file_name", "__run").agg(
+        F.count_if("is_header").alias("n"), F.max(F.when(F.col("is_header"), F.col("line_no"))).alias("last"))
+    earlier = Window.partitionBy("file_name").orderBy("__run").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select("file_name", "__run", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("__n"),
+                       F.max("last").over(earlier).alias("__last"))
+    upto = (Window.partitionBy("file_name", "__run").orderBy("line_no")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    start = F.max(F.when(F.col("is_header"), F.col("line_no"))).over(upto)
+    inside = marked.withColumns({"section": F.count_if("is_header").over(upto), "__start": start})
+    return (inside.join(runs, ["file_name", "__run"])
+            .withColumns({"section": F.col("section") + F.col("__n"),
+                          "section_line": F.col("line_no") - F.coalesce("__start", "__last", F.lit(1)) + 1})
+            .drop("__run", "__n", "__last", "__start"))
+
+
 def split_fields(lines: DataFrame, col: str = "line", sep: str = ",") -> DataFrame:
     """Add ``fields``: the line split at every separator, quotes ignored.
 
