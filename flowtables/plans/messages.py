@@ -49,7 +49,7 @@ TOPIC_TEXT_CTE = distinct_text_cte(f"topic = '{WORD_TOPIC}'")
 
 WORDS_CTE = TOPIC_TEXT_CTE + r""",
 words AS (
-  SELECT message_id, publish_time,
+  SELECT message_id, publish_time, received_at,
          unnest(regexp_extract_all(body, '[\p{L}\p{N}_'']+')) AS word
   FROM msgs
 )"""

@@ -59,6 +59,7 @@ STREAM_JOBS = [
     (streams.stream_word_count, streams.STREAM_WORD_COUNT_SQL),
     (streams.stream_digest, streams.STREAM_DIGEST_SQL),
     (streams.stream_tick_ingest, streams.STREAM_TICK_INGEST_SQL),
+    (streams.word_count_publication_log, streams.WORD_COUNT_PUBLICATION_LOG_SQL),
     (streams.stream_price_alerts, streams.STREAM_PRICE_ALERTS_SQL),
     (streams.grocery_stream_load, messages.GROCERY_STREAM_LOAD_SQL),
     (streams.message_first_receipts, streams.MESSAGE_FIRST_RECEIPTS_SQL),

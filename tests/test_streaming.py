@@ -161,6 +161,34 @@ def test_late_rows_after_a_stop_give_the_result_of_one_run(spark, tmp_path, star
     assert result("parts", parts) == whole
 
 
+def test_word_log_only_grows_and_rebuilds_the_counts(spark, tmp_path):
+    src, out, chk = (str(tmp_path / n) for n in ("src", "out", "chk"))
+    steps = [  # made-up notes; a round ends every 15 seconds of receipt
+        [_msg(1, "katy veri katy", 1, 2), _msg(2, "katy", 3, 16), _msg(3, "katy", 20, 21)],
+        [_msg(4, "veri", 4, 22), _msg(1, "katy veri katy", 1, 40), _msg(5, "katy", 5, 50)],
+        [_msg(6, "katy", 6, 3700)],
+    ]
+    log = lambda: {((r.window_start - T0).seconds, r.word, r.revision): ((r.published_at - T0).seconds, bytes(r.payload).decode())
+                   for r in read_kept(spark, f"{out}/log", jobs.WORD_LOG).collect()}
+    before = {}
+    for rows in steps:
+        _land(spark, src, rows)
+        jobs.stream_word_log(_stream(spark, src), out, chk, "store-notes").awaitTermination()
+        after = log()
+        assert before.items() <= after.items()
+        before = after
+    jobs.close_word_log(spark, out)
+    jobs.close_word_log(spark, out)
+    assert log() == before | {(0, "katy", 4): (3705, "katy: 5")}
+    assert before == {
+        (0, "katy", 1): (15, "katy: 2"), (0, "veri", 1): (15, "veri: 1"), (0, "katy", 2): (30, "katy: 3"),
+        (15, "katy", 1): (30, "katy: 1"), (0, "veri", 2): (30, "veri: 2"), (0, "katy", 3): (60, "katy: 4")}
+    _land(spark, src, [_msg(7, "katy", 7, 3701)])  # for a round that is out already
+    jobs.stream_word_log(_stream(spark, src), out, chk, "store-notes").awaitTermination()
+    jobs.close_word_log(spark, out)
+    assert log()[0, "katy", 5] == (3720, "katy: 6")
+
+
 def test_alerts_follow_late_ticks(spark, tmp_path):
     src, out, chk = (str(tmp_path / n) for n in ("src", "out", "chk"))
     tick = lambda i, clock, price, symbol="KVRA": _tick(i, f"2024-03-04 {clock}+00:00", i, price, symbol)
