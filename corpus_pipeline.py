@@ -43,11 +43,15 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def first_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop lines that an earlier document has, and documents that consist of such lines."""
+    """Drop lines that an earlier document has, and documents that lose more than half of their text by it.
+
+    Such a document is a copy of others, and what is left of it only a scrap.
+    """
     renamed, names = set_aside(docs, "doc_id", "text")
-    found = drop_repeated_lines(renamed, "doc_id", "text")
-    kept = found.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
-    return (kept.drop("n_lines", "n_dropped").withColumnsRenamed(names)
+    size = F.length(F.regexp_replace("text", r"\s+", ""))
+    found = drop_repeated_lines(renamed.withColumn("__size", size), "doc_id", "text")
+    kept = found.where((F.col("n_dropped") == 0) | (2 * size > F.col("__size")))
+    return (kept.drop("n_lines", "n_dropped", "__size").withColumnsRenamed(names)
             .withColumn("n_chars", F.char_length("text").cast("bigint")).select(docs.columns))
 
 
