@@ -2,7 +2,7 @@
 
 import pytest
 
-from flowtables.plans import catalog, feed, history, messages, streams, ticks
+from flowtables.plans import catalog, feed, history, lateness, messages, streams, ticks
 from oracle import assert_same
 
 BATCH_JOBS = [
@@ -33,6 +33,7 @@ BATCH_JOBS = [
     (feed.feed_resend_detection, feed.FEED_RESEND_DETECTION_SQL),
     (feed.routed_feed_export, feed.ROUTED_FEED_EXPORT_SQL),
     (feed.brand_table_load, feed.BRAND_TABLE_LOAD_SQL),
+    (lateness.window_drop_report, lateness.WINDOW_DROP_REPORT_SQL),
     (history.product_price_history, history.PRODUCT_PRICE_HISTORY_SQL),
     (history.catalog_version_changes, history.CATALOG_VERSION_CHANGES_SQL),
     (messages.message_stamp, messages.MESSAGE_STAMP_SQL),
