@@ -2,7 +2,7 @@
 
 import pytest
 
-from flowtables.plans import catalog, feed, history, lateness, messages, streams, ticks
+from flowtables.plans import catalog, feed, groceries, history, keywords, lateness, messages, offers, peers, streams, ticks
 from oracle import assert_same
 
 BATCH_JOBS = [
@@ -54,6 +54,10 @@ BATCH_JOBS = [
     (ticks.tick_daily_volatility, ticks.TICK_DAILY_VOLATILITY_SQL),
     (ticks.tick_gap_report, ticks.TICK_GAP_REPORT_SQL),
     (ticks.tick_publish_lag, ticks.TICK_PUBLISH_LAG_SQL),
+    (offers.vendor_offer_comparison, offers.VENDOR_OFFER_COMPARISON_SQL),
+    (groceries.grocery_clean_records, groceries.GROCERY_CLEAN_RECORDS_SQL),
+    (keywords.message_keywords, keywords.MESSAGE_KEYWORDS_SQL),
+    (peers.symbol_peers, peers.SYMBOL_PEERS_SQL),
 ]
 
 STREAM_JOBS = [
