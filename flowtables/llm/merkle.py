@@ -1,7 +1,9 @@
 """Document fingerprints: a Merkle tree over chunks, paragraphs and sections.
 
 A text's lines are its paragraphs. Each is cut into chunks of a few words,
-the leaves. A paragraph's hash is that of its chunks' hashes, a section's that
+the leaves. A chunk ends after a word whose own hash says so, not after a
+fixed number, so behind an inserted or removed word the same chunks follow as
+before. A paragraph's hash is that of its chunks' hashes, a section's that
 of eight paragraphs, and the root's that of the sections. So equal roots mean
 equal texts, and where roots differ, the branches that differ lead to the
 edits.
@@ -13,15 +15,28 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECTION = 8  # paragraphs
-# Up to eight words with the space after them; very long words are cut. Every
-# character falls into some chunk, so equal chunks mean equal paragraphs.
-CHUNK = r"\s*+(?:\S{1,32}+\s*+){1,8}+|\s++"
+CHUNK = 8  # words on average
+# A word with the space around it; very long words are cut. Every character
+# falls into some word, so equal chunks mean equal paragraphs.
+WORD = r"\s*+\S{1,32}+\s*+|\s++"
 
 
 def _hash(parts: Column) -> Column:
     return F.xxhash64(F.size(parts), parts)
 
 
+def _chunk_hashes(line: Column) -> Column:
+    """The hashes of a line's chunks; none for an empty line."""
+    words = F.transform(F.regexp_extract_all(line, F.lit(WORD), F.lit(0)), lambda word: F.xxhash64(word))
+    ends = lambda ws: F.filter(F.transform(ws, lambda w, i: F.when((w % CHUNK == 0) | (i == F.size(ws) - 1), i + 1)),
+                               lambda end: end.isNotNull())
+
+    def cut(t: Column) -> Column:
+        start = lambda i: F.coalesce(F.get(t["ends"], i - 1), F.lit(0))
+        return F.transform(t["ends"], lambda end, i: F.xxhash64(F.slice(t["words"], start(i) + 1, end - start(i))))
+    return _let(_let(words, lambda ws: F.struct(ws.alias("words"), ends(ws).alias("ends"))), cut)
+
+
 def merkle_tree(text: Column) -> Column:
     """A struct of ``root`` (32 hex digits), ``sections``, ``paragraphs`` and ``chunks``.
 
@@ -29,8 +44,7 @@ def merkle_tree(text: Column) -> Column:
     paragraph. A null text has the tree of the empty one.
     """
     lines = F.split(F.coalesce(text, F.lit("")), "\n")
-    chunks = F.transform(lines, lambda line: F.transform(
-        F.regexp_extract_all(line, F.lit(CHUNK), F.lit(0)), lambda chunk: F.xxhash64(chunk)))
+    chunks = F.transform(lines, _chunk_hashes)
     leaves = F.struct(chunks.alias("chunks"))
     with_paragraphs = _let(leaves, lambda t: F.struct(
         t["chunks"].alias("chunks"), F.transform(t["chunks"], _hash).alias("paragraphs")))

@@ -280,3 +280,14 @@ def test_document_fingerprints(spark, sf0001):
         assert (r.near_next == 1) == (text == after) == (r.fingerprint == found[next_id].fingerprint)
     assert len({t for _, t in docs}) == len({r.fingerprint for r in found.values()})
     assert sum(r.near_edited > r.near_next for r in found.values()) > 0.95 * len(found)
+
+
+def test_fingerprints_line_up_again_after_an_inserted_word(spark):
+    text = " ".join(f"w{i * i % 977}" for i in range(200))
+    rows = [("front", "new " + text), ("middle", text.replace(" w100 ", " w100 new ")), ("gone", text.split(" ", 1)[1]),
+            ("same", text), ("other", " ".join(f"v{i}" for i in range(200))), ("empty", ""), ("space", " \n\t")]
+    prints = spark.createDataFrame([(n, t, text) for n, t in rows], "name string, text string, old string").select(
+        "name", *[merkle.fingerprint(merkle.merkle_tree(F.col(c))).alias(c) for c in ("text", "old")])
+    found = {r.name: r.likeness for r in prints.select("name", merkle.likeness(F.col("text"), F.col("old")).alias("likeness")).collect()}
+    assert found["same"] == 1 and found["other"] == found["empty"] == found["space"] == 0
+    assert all(0.8 < found[n] < 1 for n in ("front", "middle", "gone"))
