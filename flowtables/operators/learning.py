@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import (HashingTF, IndexToString, OneHotEncoder, RegexTokenizer,
-                                SQLTransformer, StandardScaler, StringIndexer, VectorAssembler)
+from pyspark.ml.feature import (FeatureHasher, HashingTF, IndexToString, RegexTokenizer, SQLTransformer,
+                                StandardScaler, StringIndexer, VectorAssembler)
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,17 +63,16 @@ def offer_rupees(col: str) -> F.Column:
     return F.coalesce(F.nullif(amt, F.lit("")).try_cast("double"), F.lit(0.0))
 
 
-def rating_regressor(categorical: list[str], numeric: list[str]) -> Pipeline:
-    """Indexed categories (unseen -> own bucket) one-hot encoded plus numeric
-    features -> ridge-regularised linear regression (additive effects)."""
-    idx = [StringIndexer(inputCol=c, outputCol=f"__i_{c}", handleInvalid="keep") for c in categorical]
-    ohe = OneHotEncoder(inputCols=[f"__i_{c}" for c in categorical],
-                        outputCols=[f"__o_{c}" for c in categorical], handleInvalid="keep")
-    vec = VectorAssembler(inputCols=[f"__o_{c}" for c in categorical] + numeric,
-                          outputCol="__features", handleInvalid="keep")
+def rating_regressor(categorical: list[str], numeric: list[str], buckets: int = 1 << 14) -> Pipeline:
+    """Categories hashed into ``buckets`` plus numeric features -> ridge-regularised linear regression (additive effects).
+
+    The model's size does not grow with the number of brand spellings.
+    """
+    hashed = FeatureHasher(inputCols=categorical, outputCol="__hashed", numFeatures=buckets)
+    vec = VectorAssembler(inputCols=["__hashed", *numeric], outputCol="__features", handleInvalid="keep")
     lr = LinearRegression(featuresCol="__features", labelCol="__label", predictionCol="__pred",
                           regParam=1e-3, elasticNetParam=0.0, maxIter=50)
-    return Pipeline(stages=[*idx, ohe, vec, lr])
+    return Pipeline(stages=[hashed, vec, lr])
 
 
 def price_segmenter(features: list[str], k: int, seed: int = 5) -> Pipeline:

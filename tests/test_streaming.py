@@ -11,6 +11,7 @@ from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flowtables.sources.tables import TEXT_MESSAGES_SCHEMA, TICK_MESSAGES_SCHEMA
 from flowtables.streaming import jobs
@@ -79,6 +80,32 @@ def test_archive_resumes_and_keeps_every_message_once(spark, tmp_path):
     assert by["id2"].window == "20240304T100100-20240304T100200"
 
 
+def test_compacted_archive_has_a_folder_per_day_and_each_line_once(spark, tmp_path):
+    src, out, chk, compact = (str(tmp_path / n) for n in ("src", "out", "chk", "compact"))
+    day = 86_400
+    steps = [  # made-up notes; two have equal lines, the third delivery brings nothing
+        [_msg(1, "same", 1), _msg(2, "same", 1), _msg(3, "two\nlines", 61), _msg(4, "", 14 * 3600 - 0.000001)],
+        [_msg(1, "same", 1, recv_sec=90), _msg(5, "next day", 14 * 3600), _msg(6, "late", 5, recv_sec=day)],
+        [],
+    ]
+    archived = StructType.fromDDL("message_id string, window_start timestamp, line string")
+    for rows in steps:
+        if rows:
+            _land(spark, src, rows)
+            jobs.stream_archive(read_topic(spark, src, TEXT_MESSAGES_SCHEMA), out, chk, "store-notes").awaitTermination()
+        jobs.compact_archive(read_topic(spark, f"{out}/archive", archived), compact, f"{compact}-chk").awaitTermination()
+        lines = read_kept(spark, f"{out}/archive", "line string").collect()
+        assert sorted(read_kept(spark, f"{compact}/days", "line string").collect()) == sorted(lines)
+    found = read_kept(spark, f"{compact}/days", "date date, message_id string").collect()
+    assert sorted((r.date.day, r.message_id) for r in found) == [(4, "id1"), (4, "id2"), (4, "id3"), (4, "id4"), (4, "id6"), (5, "id5")]
+    assert sorted(f.name for f in (tmp_path / "compact/days").glob("date=*")) == ["date=2024-03-04", "date=2024-03-05"]
+
+    # Made-up failure: an archive batch that runs again writes its lines to new files.
+    spark.read.schema(archived).parquet(f"{out}/archive").coalesce(1).write.parquet(f"{out}/archive/window=again/shard=0/batch_id=0")
+    jobs.compact_archive(read_topic(spark, f"{out}/archive", archived), compact, f"{compact}-chk").awaitTermination()
+    assert read_kept(spark, f"{compact}/days", "line string").count() == len(found)
+
+
 def test_digest_orders_bodies(spark, tmp_path):
     src, out, chk = (str(tmp_path / n) for n in ("src", "out", "chk"))
     rows = [_msg(2, "second", 10), _msg(1, "first", 10), _msg(3, "third", 12), _msg(4, "next window", 31)]
