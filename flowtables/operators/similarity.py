@@ -14,9 +14,15 @@ its members to one hub (least extras, then least id) instead of pairing them:
 any pair within the bound has both members within it of the hub too. No group
 ever emits its pairs.
 
-Very long sets, which would emit too many signatures, are matched among
-themselves by rarest-first prefix filtering (a long set can only be near
-another long one) and verified pair by pair.
+Long sets, which would emit too many signatures, are matched among themselves
+(a long set can only be near another long one). Their tokens are dealt into
+parts, so few that two near sets differ in at most one token in some part, and
+then agree on that part without one of its quarters. What is left of a part is
+the key of a list. In each list all members are first compared with one of
+them; only pairs that this leaves in different groups are compared in turn.
+Compared pairs are never stored, only those found near.
+
+Tokens and signatures are compared by 64-bit and 128-bit hashes.
 """
 
 from __future__ import annotations
@@ -49,22 +55,23 @@ def _deletion_table(spark: SparkSession, sizes: list[int], num: int, den: int) -
     return spark.createDataFrame(rows, "n int, del array<int>")
 
 
-def _jaccard_ok(a: str, b: str, num: int, den: int) -> F.Column:
-    inter = F.size(F.array_intersect(F.col(a), F.col(b)))
-    union = F.size(F.col(a)) + F.size(F.col(b)) - inter
-    return F.lit(den) * inter >= F.lit(num) * union
+def _near(a: str, b: str, num: int, den: int) -> F.Column:
+    """Whether two sets with ``n``, ``hashes`` and ``parity`` are near; the parities alone settle most pairs."""
+    a_n, b_n = F.col(f"{a}.n"), F.col(f"{b}.n")
+    apart = F.bit_count(F.col(f"{a}.parity").bitwiseXOR(F.col(f"{b}.parity")))
+    inter = F.size(F.array_intersect(f"{a}.hashes", f"{b}.hashes"))
+    return ((F.lit(den + num) * apart <= F.lit(den - num) * (a_n + b_n))
+            & (F.lit(den) * inter >= F.lit(num) * (a_n + b_n - inter)))
 
 
 def _short_edges(sets: DataFrame, num: int, den: int, spark: SparkSession) -> DataFrame:
     sizes = [r.n for r in sets.select("n").distinct().collect()]
     dels = broadcast_if_small(_deletion_table(spark, sizes, num, den))
-    sig = (sets.join(dels, "n")
-           .select("rep", "n",
-                   F.filter("tokens", lambda t, i: ~F.array_contains(F.col("del"), i)).alias("sig"))
-           .withColumn("x", F.col("n") - F.size("sig")))
+    left = F.filter("hashes", lambda t, i: ~F.array_contains(F.col("del"), i))
     # The largest total of extras a near pair may have inside the group of S.
-    allowed = F.floor(F.size("sig") * F.lit(den - num) / F.lit(num))
-    sig = sig.withColumn("m", allowed).where(F.col("x") <= F.col("m"))
+    allowed = F.floor((F.col("n") - F.size("del")) * F.lit(den - num) / F.lit(num))
+    sig = (sets.join(dels, "n").withColumns({"x": F.size("del"), "m": allowed}).where(F.col("x") <= F.col("m"))
+           .select("rep", "x", "m", F.struct(F.xxhash64(left), F.xxhash64(F.lit(1), left)).alias("sig")))
     hubs = sig.groupBy("sig").agg(F.min(F.struct("x", "rep")).alias("hub"))
     linked = sig.join(hubs, "sig")
     # x + hub.x <= m proves a near copy; the hub has the fewest extras, so
@@ -73,23 +80,52 @@ def _short_edges(sets: DataFrame, num: int, den: int, spark: SparkSession) -> Da
     return linked.where(near_hub).select(F.col("rep").alias("a"), F.col("hub.rep").alias("b"))
 
 
-def _long_edges(sets: DataFrame, freq: DataFrame, num: int, den: int) -> DataFrame:
-    """Rarest-first prefix filtering among long sets, then exact verification."""
-    ranked = (sets.select("rep", "n", "tokens", F.explode("tokens").alias("tok"))
-              .join(freq, "tok"))
-    order = F.struct("df", "tok")
-    grouped = ranked.groupBy("rep", "n", "tokens").agg(F.array_sort(F.collect_list(order)).alias("ord"))
-    prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(num) / F.lit(den)) + 1
-    pre = grouped.select("rep", "n", "tokens",
-                         F.explode(F.transform(F.slice("ord", 1, prefix_len), lambda s: s["tok"])).alias("tok"))
-    l, r = pre.alias("l"), pre.alias("r")
-    cand = (l.join(r, "tok").where(F.col("l.rep") < F.col("r.rep"))
-            .where(F.lit(den) * F.col("r.n") >= F.lit(num) * F.col("l.n"))
-            .where(F.lit(den) * F.col("l.n") >= F.lit(num) * F.col("r.n"))
-            .select(F.col("l.rep").alias("a"), F.col("r.rep").alias("b"),
-                    F.col("l.tokens").alias("ta"), F.col("r.tokens").alias("tb"))
-            .dropDuplicates(["a", "b"]))
-    return cand.where(_jaccard_ok("ta", "tb", num, den)).select("a", "b")
+def _part_keys(sets: DataFrame, least: int, most: int, num: int, den: int) -> DataFrame:
+    """``(rep, key)``: the lists of each set, whose ``hashes`` are in one order for all; two near sets share one.
+
+    Sizes from ``least`` to ``most`` fall into bands as wide as the threshold
+    allows near sets to differ. Near sets lie in one band or in neighbouring
+    ones and meet in the lower band, where they differ in at most ``apart``
+    tokens, so one of ``apart // 2 + 1`` parts holds at most one of those.
+    """
+    lows = [least]
+    while lows[-1] <= most:
+        lows.append(lows[-1] * den // num + 1)
+    lows.append(lows[-1] * den // num + 1)
+    bands = [(low, above, (top - 1) * (den - num) // num // 2 + 1) for low, top, above in zip(lows, lows[1:], lows[2:])]
+    bands = F.broadcast(sets.sparkSession.createDataFrame(bands, "low int, above int, parts int"))
+    rest = lambda i: F.filter("hashes", lambda t: (F.pmod(t, F.col("parts")) == F.floor(i / 4))
+                              & (F.shiftrightunsigned(t, 62) != i % 4))
+    keys = F.transform(F.sequence(F.lit(0), F.col("parts") * 4 - 1), lambda i: F.xxhash64("low", i, rest(i)))
+    return (sets.join(bands, (F.col("n") >= F.col("low")) & (F.col("n") < F.col("above")))
+            .select("rep", F.explode(keys).alias("key")))
+
+
+def _long_edges(sets: DataFrame, num: int, den: int, spark: SparkSession) -> DataFrame:
+    """Links that connect all near sets among long ones."""
+    sizes = sets.agg(F.min("n"), F.max("n")).first()
+    if sizes[0] is None:
+        return spark.createDataFrame([], sets.select(F.col("rep").alias("a"), F.col("rep").alias("b")).schema)
+    parity = F.aggregate("hashes", F.lit(0).cast("bigint"), lambda bits, t: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(t, F.lit(64)).cast("int"))))
+    sets = sets.select("rep", F.struct("n", "hashes", parity.alias("parity")).alias("set"))
+    lists = _part_keys(sets.select("rep", "set.*"), *sizes, num, den)
+    hubs = lists.groupBy("key").agg(F.min("rep").alias("hub"), F.max("rep").alias("last")).where("hub < last")
+    lists = _materialize(lists.join(hubs.select("key", "hub"), "key"), new_run_folder(spark, "long_lists"))
+
+    hub_sets = sets.select(F.col("rep").alias("hub"), F.col("set").alias("hub_set"))
+    first = (lists.select("rep", "hub").where("rep <> hub").distinct().join(sets, "rep").join(hub_sets, "hub")
+             .where(_near("set", "hub_set", num, den)).select(F.col("rep").alias("a"), F.col("hub").alias("b")))
+    first = _materialize(first, new_run_folder(spark, "long_edges"))
+    groups = connected_components(lists.select(F.col("rep").alias("node")).distinct(), first)
+
+    # A pair that shares several lists is compared in each, as storing pairs would take more than that.
+    members = lists.select("key", "rep").join(groups, F.col("rep") == F.col("node")).select("key", "rep", "label")
+    mixed = members.groupBy("key").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b").select("key")
+    members = _materialize(members.join(mixed, "key").join(sets, "rep"), new_run_folder(spark, "long_members"))
+    x, y = (members.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("rep", "label", "set")]) for side in "xy")
+    found = x.join(y, "key").where((F.col("label_x") < F.col("label_y")) & _near("set_x", "set_y", num, den))
+    return first.unionByName(found.select(F.col("rep_x").alias("a"), F.col("rep_y").alias("b")).distinct())
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 60) -> DataFrame:
@@ -174,12 +210,10 @@ def near_duplicate_clusters(df: DataFrame, id_col: str, text_col: str, num: int
     ts = token_sets(df, id_col, text_col).where(F.col("n") > 0)
     sets = ts.groupBy("tokens").agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("members"),
                                     F.first("n").alias("n"))
+    sets = sets.withColumn("hashes", F.transform("tokens", lambda t: F.xxhash64(t)))
     sets = _materialize(sets, new_run_folder(spark, "token_sets"))
     edges = _short_edges(sets.where(F.col("n") <= short_to), num, den, spark)
-    longs = sets.where(F.col("n") >= long_from)
-    freq = (sets.select(F.explode("tokens").alias("tok")).groupBy("tok")
-            .agg(F.count(F.lit(1)).alias("df")))
-    edges = edges.unionByName(_long_edges(longs, freq, num, den))
+    edges = edges.unionByName(_long_edges(sets.where(F.col("n") >= long_from), num, den, spark))
     edges = _materialize(edges, new_run_folder(spark, "near_copy_edges"))
     linked = edges.select(F.col("a").alias("node")).unionByName(edges.select(F.col("b").alias("node")))
     labels = connected_components(linked.distinct(), edges)
