@@ -9,7 +9,12 @@ depend on the data: common tokens and many equal rows cost no more than others.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ORDERS = 16  # with 10 rows on either side, lists reach about 98.5 % of the similarity that perfect ones have
@@ -17,6 +22,43 @@ AROUND = 10
 KEY_HASHES = 6
 
 
+def _shared_tokens(tokens: pa.ListArray, around: int) -> np.ndarray:
+    """``[i, d - 1]``: how many tokens rows ``i`` and ``i + d`` share, for each ``d`` up to ``around``.
+
+    Sorted by token and row, rows that share a token and are at most
+    ``around`` apart are at most as many places apart.
+    """
+    row = np.repeat(np.arange(len(tokens)), pc.list_value_length(tokens).to_numpy())
+    token = tokens.flatten().to_numpy()
+    by_token = np.argsort(token, kind="stable")
+    row, token = row[by_token], token[by_token]
+    shared = np.zeros(len(tokens) * around, np.int64)
+    for step in range(1, around + 1):
+        apart = row[step:] - row[:-step]
+        same = (token[step:] == token[:-step]) & (apart <= around)
+        shared += np.bincount(row[:-step][same] * around + apart[same] - 1, minlength=len(shared))
+    return shared.reshape(-1, around)
+
+
+def _close_rows(rows: pa.Table, first: int, last: int, k: int, around: int) -> pa.RecordBatch:
+    """For rows ``first`` to ``last`` the ``k`` most similar ones at most ``around`` rows away in the same order."""
+    ids, tokens, order = (rows.column(c).combine_chunks() for c in ("id", "tokens", "order"))
+    name, size, order = pc.rank(ids, tiebreaker="dense").to_numpy(), pc.list_value_length(tokens).to_numpy(), order.to_numpy()
+    shared = _shared_tokens(tokens, around)
+    at = np.arange(first, last)[:, None]
+    away = np.concatenate((np.arange(-around, 0), np.arange(1, around + 1)))
+    other = np.clip(at + away, 0, len(rows) - 1)
+    common = shared[np.minimum(at, other), np.abs(away) - 1]
+    common[(at + away != other) | (order[at] != order[other]) | (name[at] == name[other])] = 0
+    far = -(common / (size[at] + size[other] - common))
+    best = np.lexsort((name[other], far), axis=1)[:, :k]
+    far, other = np.take_along_axis(far, best, 1), np.take_along_axis(other, best, 1)
+    found = far < 0
+    ends = np.concatenate(([0], np.cumsum(found.sum(axis=1)))).astype(np.int32)
+    close = pa.StructArray.from_arrays([pa.array(far[found]), ids.take(pa.array(other[found]))], ["far", "similar_id"])
+    return pa.RecordBatch.from_arrays([ids.slice(first, last - first), pa.ListArray.from_arrays(pa.array(ends), close)], ["id", "close"])
+
+
 def most_similar(df: DataFrame, key: str, tokens: str, k: int, orders: int = ORDERS, around: int = AROUND) -> DataFrame:
     """For each row up to ``k`` others with the highest Jaccard similarity: ``(key, rank, similar_id, similarity)``.
 
@@ -26,23 +68,29 @@ def most_similar(df: DataFrame, key: str, tokens: str, k: int, orders: int = ORD
     token with a compared row, such as those without tokens, get no list.
     """
     numbers = F.transform(tokens, lambda t: F.xxhash64(t))  # compared faster than texts
-    rows = df.where(F.size(tokens) > 0).select(F.col(key).alias("id"), numbers.alias("tokens"))
+    rows = df.where((F.size(tokens) > 0) & F.col(key).isNotNull()).select(F.col(key).alias("id"), numbers.alias("tokens"))
     each = rows.select("*", F.explode(F.sequence(F.lit(1), F.lit(orders))).alias("order"))
-    hashes = F.array_sort(F.transform("tokens", lambda t: F.xxhash64(t, "order")))
-    each = each.withColumn("place", F.slice(hashes, 1, KEY_HASHES))
+    place = F.slice(F.array_sort(F.transform("tokens", lambda t: F.xxhash64(t, "order"))), 1, KEY_HASHES)
     # Ranges of each order; the few rows at their borders see only one side.
-    ranged = each.repartitionByRange("order", "place", "id").withColumn("range", F.spark_partition_id())
-    nearby = (Window.partitionBy("range", "order").orderBy("place", "id").rowsBetween(-around, around))
-    seen = ranged.select("id", "tokens", F.collect_list(F.struct("id", "tokens")).over(nearby).alias("others"))
-
-    def compared(other):
-        shared = F.size(F.array_intersect("tokens", other["tokens"]))
-        similarity = shared / (F.size("tokens") + F.size(other["tokens"]) - shared)
-        return F.struct((-similarity).alias("far"), other["id"].alias("similar_id"))
-
-    best = lambda found: F.slice(F.array_sort(found), 1, k)
-    others = F.filter("others", lambda o: o["id"] != F.col("id"))
-    close = seen.select("id", best(F.filter(F.transform(others, compared), lambda c: c["far"] < 0)).alias("close"))
-    lists = close.groupBy("id").agg(best(F.array_distinct(F.flatten(F.collect_list("close")))).alias("close"))
-    return lists.select(F.col("id").alias(key), F.posexplode("close").alias("rank", "c")).select(
+    ranged = (each.withColumn("place", place).repartitionByRange("order", "place", "id")
+              .sortWithinPartitions("order", "place", "id").drop("place"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, done = None, 0  # the last rows, and how many of them have their list
+        for batch in batches:
+            new = pa.Table.from_batches([batch])
+            held = new if held is None else pa.concat_tables([held, new])
+            ready = max(done, len(held) - around)
+            yield _close_rows(held, done, ready, k, around)
+            seen = max(0, ready - around)
+            held, done = held.slice(seen), ready - seen
+        if held is not None:
+            yield _close_rows(held, done, len(held), k, around)
+
+    kind = rows.schema["id"].dataType.simpleString()
+    close = ranged.mapInArrow(compare, f"id {kind}, close array<struct<far double, similar_id {kind}>>")
+    lists = close.groupBy("id").agg(F.array_sort(F.flatten(F.collect_list("close"))).alias("close"))
+    # Rows found in several orders stand side by side.
+    once = F.filter("close", lambda c, i: (i == 0) | (c != F.get("close", i - 1)))
+    return lists.select(F.col("id").alias(key), F.posexplode(F.slice(once, 1, k)).alias("rank", "c")).select(
         key, (F.col("rank") + 1).alias("rank"), "c.similar_id", (-F.col("c.far")).alias("similarity"))

@@ -1,8 +1,11 @@
 """Lists of similar products, against every product compared with every other."""
 
+import random
 from collections import defaultdict
 
-from flowtables.operators.neighbours import most_similar
+import pyarrow as pa
+
+from flowtables.operators.neighbours import _shared_tokens, most_similar
 from flowtables.plans.catalog import similar_products
 from flowtables.sources.tables import products
 
@@ -32,3 +35,29 @@ def test_equal_rows_and_rows_without_tokens(spark):
         lists[r.id].append(r.similarity)
     assert set(lists) == {*range(200), 203}
     assert all(lists[i] == [1.0] * 3 for i in range(200)) and lists[203] == [1 / 3] * 3
+
+
+def test_rows_in_separate_batches_are_compared(spark):
+    draw = random.Random(3)
+    sets = {i: set(draw.sample("abcdefghij", draw.randint(1, 6))) for i in range(30)}
+    settings = {"spark.sql.execution.arrow.maxRecordsPerBatch": "7", "spark.sql.shuffle.partitions": "1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:  # there is one range of 30 rows, so every row sees all others
+        rows = spark.createDataFrame([(i, sorted(s)) for i, s in sets.items()], "id long, tokens array<string>")
+        found = most_similar(rows, "id", "tokens", 5, orders=1, around=30).orderBy("id", "rank").collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    lists = defaultdict(list)
+    for r in found:
+        lists[r.id].append((-r.similarity, r.similar_id))
+    assert lists == {i: sorted((-jaccard(s, t), j) for j, t in sets.items() if s & t and j != i)[:5] for i, s in sets.items()}
+
+
+def test_shared_tokens_of_rows_close_together():
+    draw = random.Random(4)
+    sets = [draw.sample(range(12), draw.randint(1, 9)) for _ in range(40)]
+    shared = _shared_tokens(pa.array(sets, pa.list_(pa.int64())), 6)
+    assert shared.tolist() == [[len({*s} & {*sets[i + d]}) if i + d < 40 else 0 for d in range(1, 7)] for i, s in enumerate(sets)]
