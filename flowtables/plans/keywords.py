@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flowtables.functions.text import words
 from flowtables.operators.messages import decoded, first_receipts
+from flowtables.operators.partitioning import dealt_by
 from flowtables.plans.messages import DISTINCT_TEXT_CTE, WORD_TOPIC, text_frame
 from flowtables.session import new_run_folder
 
@@ -40,16 +41,17 @@ def telling_words(counts: DataFrame, key: str, k: int) -> DataFrame:
     spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("texts"))
     score = F.round(F.col("occurrences") * F.log(F.lit(float(texts)) / F.col("texts")), 9)
     best = Window.partitionBy(key).orderBy(F.desc("score"), "word")
-    return (counts.join(spread, "word").withColumn("score", score).where("score > 0")
-            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    scored = counts.join(spread, "word").withColumn("score", score).where("score > 0")
+    return (dealt_by(scored, key, texts).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select(key, "rank", "word", "occurrences", "score"))
 
 
 def message_keywords(spark: SparkSession, folder: str, topic: str = WORD_TOPIC, k: int = 5) -> DataFrame:
     """The ``k`` most telling words of each message in a topic, in lower case."""
-    messages, _ = decoded(first_receipts(text_frame(spark, folder)).where(F.col("topic") == topic))
+    stored = text_frame(spark, folder)
+    messages, _ = decoded(first_receipts(dealt_by(stored, "message_id", stored.count())).where(F.col("topic") == topic))
     found = messages.select("message_id", F.explode(words("body")).alias("word"))
     counts = found.groupBy("message_id", F.lower("word").alias("word")).agg(F.count(F.lit(1)).alias("occurrences"))
-    stored = new_run_folder(spark, "message_words")
-    counts.write.parquet(stored)
-    return telling_words(spark.read.schema(counts.schema).parquet(stored), "message_id", k)
+    path = new_run_folder(spark, "message_words")
+    counts.write.parquet(path)
+    return telling_words(spark.read.schema(counts.schema).parquet(path), "message_id", k)
