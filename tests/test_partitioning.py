@@ -13,5 +13,6 @@ def test_large_tables_are_dealt_over_more_tasks_by_key(spark):
     assert dealt_by(df, "key", usual * TASK_ROWS) is df
     dealt = dealt_by(df, "key", 3 * usual * TASK_ROWS + 1)
     assert dealt.rdd.getNumPartitions() == 3 * usual + 1
-    places = dealt.groupBy("key").agg(F.count_distinct(F.spark_partition_id()).alias("tasks"), F.count(F.lit(1)).alias("rows"))
+    places = dealt.withColumn("task", F.spark_partition_id()).groupBy("key").agg(
+        F.count_distinct("task").alias("tasks"), F.count(F.lit(1)).alias("rows"))
     assert {(r.tasks, r.rows) for r in places.collect()} == {(1, 2)}
