@@ -26,8 +26,9 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowtables.llm.shared import shared_file_system, write_and_reread
+from flowtables.llm.shared import write_and_reread
 from flowtables.session import new_run_folder
+from flowtables.sinks.files import shared_file_system
 
 # How byte-level vocabularies cut a text into words.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,15 +20,6 @@ def read_corpus(spark: SparkSession, folder: str, name: str = "documents") -> Da
     return read_table(spark, folder, name)
 
 
-def shared_file_system(path: str):
-    """``(file system, path on it)`` for a folder that all executors share."""
-    from pyarrow import fs
-
-    if re.match(r"file:/|/", path):
-        return fs.LocalFileSystem(), re.sub(r"^file:/*", "/", path)
-    return fs.FileSystem.from_uri(path)
-
-
 def write_and_reread(df: DataFrame, label: str, within: str | None = None) -> DataFrame:
     """Write ``df`` under the shared scratch folder, or ``within`` one, and read it back.
 

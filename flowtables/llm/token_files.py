@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtables.llm.bpe import byte_symbols
-from flowtables.llm.shared import shared_file_system
+from flowtables.sinks.files import shared_file_system
 
 # A space before white space or the end belongs to a longer run of white space.
 IRREGULAR_SPACE = re.compile(r" (?:\s|\Z)")

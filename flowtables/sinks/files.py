@@ -6,10 +6,68 @@ overwrite mode on a table or folder the job owns.
 
 from __future__ import annotations
 
+import re
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def shared_file_system(path: str):
+    """``(file system, path on it)`` for a folder that all executors share."""
+    from pyarrow import fs
+
+    if re.match(r"file:/|/", path):
+        return fs.LocalFileSystem(), re.sub(r"^file:/*", "/", path)
+    return fs.FileSystem.from_uri(path)
+
+
+def write_small_folders(df: DataFrame, path: str, folder: str, tasks: int) -> None:
+    """Write the rows of each ``folder`` (a column of paths within ``path``) to one Parquet file there, replacing it.
+
+    For thousands of small folders. Spark's own writer makes each of them in a
+    temporary place, and its driver moves one after the other. Here ``tasks``
+    tasks put every file in place as soon as it is whole.
+    """
+    spark = df.sparkSession
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    place = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(place).toString()
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, root = shared_file_system(place)
+        current, finish = None, lambda: None
+
+        def start(name: str, schema: pa.Schema):
+            final, hidden = f"{root}/{name}/part.parquet", f"{root}/{name}/.{uuid.uuid4().hex}.parquet"
+            fs.create_dir(f"{root}/{name}")
+            again = fs.get_file_info(final).is_file  # moving onto a file fails on some file systems
+            writer = pq.ParquetWriter(final if again else hidden, schema, filesystem=fs)
+
+            def finish() -> None:
+                writer.close()
+                if not again:
+                    fs.move(hidden, final)
+            return writer, finish
+
+        for batch in batches:
+            runs, rows, begin = pc.run_end_encode(batch.column(folder)), batch.drop_columns([folder]), 0
+            for name, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+                if name != current:
+                    finish()
+                    current, (writer, finish) = name, start(name, rows.schema)
+                writer.write_batch(rows.slice(begin, end - begin))
+                begin = end
+        finish()
+        yield from ()
+
+    # A stated number of partitions is not merged.
+    df.repartition(tasks, folder).sortWithinPartitions(folder).mapInArrow(write, "done int").collect()
+
+
 def write_lines(df: DataFrame, path: str, col: str = "line", mode: str = "errorifexists") -> None:
     """One line per row in sharded text files under ``path``."""
     df.select(col).write.mode(mode).text(path)
