@@ -216,6 +216,20 @@ def test_word_log_only_grows_and_rebuilds_the_counts(spark, tmp_path):
     assert log()[0, "katy", 5] == (3720, "katy: 6")
 
 
+def test_alerts_parse_each_tick_once(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def spied(messages, *args):
+        plans.append(messages._jdf.queryExecution().optimizedPlan().toString())
+        return new_messages(messages, *args)
+
+    monkeypatch.setattr(jobs, "new_messages", spied)
+    src = str(tmp_path / "src")
+    _land(spark, src, [_tick(1, "2024-03-04 10:00:00.000000+00:00", 0)], TICK_MESSAGES_SCHEMA)
+    jobs.stream_price_alerts(_stream(spark, src, TICK_MESSAGES_SCHEMA), str(tmp_path / "out"), str(tmp_path / "chk")).awaitTermination()
+    assert [p.count("from_json") for p in plans] == [1]
+
+
 def test_alerts_follow_late_ticks(spark, tmp_path):
     src, out, chk = (str(tmp_path / n) for n in ("src", "out", "chk"))
     tick = lambda i, clock, price, symbol="KVRA": _tick(i, f"2024-03-04 {clock}+00:00", i, price, symbol)
