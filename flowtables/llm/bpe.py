@@ -333,11 +333,13 @@ def decode(df: DataFrame, ids: str, tokenizer_json: str, out: str = "decoded") -
     """Add the text that the ids stand for, special tokens included.
 
     Bytes that are not UTF-8 become replacement characters, and unknown or
-    null ids give nothing. A null or empty list gives the empty text.
+    null ids give nothing. A null or empty list gives the empty text. Workers
+    get the tokens' bytes only, not the whole vocabulary.
     """
+    tokens = TokenBytes(vocabulary(tokenizer_json).tokens)
+
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = TokenBytes(vocabulary(tokenizer_json).tokens)
         for batch in batches:
             rows = (v.values.fill_null(-1).to_numpy().tolist() if v.is_valid else [] for v in batch)
             yield pa.array([b"".join(map(tokens.__getitem__, row)).decode("utf-8", "replace") for row in rows], pa.string())

@@ -7,6 +7,7 @@ import re
 import zlib
 from array import array
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -291,3 +292,9 @@ def test_fingerprints_line_up_again_after_an_inserted_word(spark):
     found = {r.name: r.likeness for r in prints.select("name", merkle.likeness(F.col("text"), F.col("old")).alias("likeness")).collect()}
     assert found["same"] == 1 and found["other"] == found["empty"] == found["space"] == 0
     assert all(0.8 < found[n] < 1 for n in ("front", "middle", "gone"))
+
+
+def test_decoding_workers_need_no_vocabulary(spark, monkeypatch):
+    monkeypatch.setattr(bpe, "vocabulary", lambda _: SimpleNamespace(tokens={1: b"a", 2: "é".encode()}))
+    ids = spark.createDataFrame([([1, 2, 9],), (None,)], "ids array<int>")
+    assert [r.decoded for r in bpe.decode(ids, "ids", "read by the caller only").collect()] == ["aé", ""]
