@@ -17,7 +17,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import accumulate, chain
+from itertools import accumulate, chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -215,24 +215,29 @@ def frequent_words(df: DataFrame, text: str, n: int) -> list[str]:
     so only the words wanted reach the driver.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def words(runs: Counter) -> pa.RecordBatch:
+        def words(spaced: Counter, others: Counter) -> pa.RecordBatch:
             found: Counter = Counter()
-            for run, times in runs.items():
+            for run, times in chain(((f" {run}", times) for run, times in spaced.items()), others.items()):
                 for word in (run,) if single_word(run) else WORD.findall(run):
                     if len(word) <= LONG_WORD:
                         found[word] += times
             return pa.RecordBatch.from_arrays(
                 [pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["word", "n"])
 
-        runs: Counter = Counter()
+        spaced, others = Counter(), Counter()  # runs that follow a space, and all others
         for batch in batches:
-            for value in batch.column(0):
-                if value.is_valid:
-                    runs.update(pieces(value.as_py()))
-                    if len(runs) > KEPT_WORDS:
-                        yield words(runs)
-                        runs.clear()
-        yield words(runs)
+            for text in batch.column(0).drop_null().to_pylist():
+                if IRREGULAR_SPACE.search(text):
+                    others.update(WORD.findall(text))
+                else:
+                    first, *rest = text.split(" ")
+                    others[first] += 1
+                    spaced.update(rest)
+                if len(spaced) + len(others) > KEPT_WORDS:
+                    yield words(spaced, others)
+                    spaced.clear()
+                    others.clear()
+        yield words(spaced, others)
 
     counts = df.select(text).mapInArrow(count, "word string, n bigint")
     totals = counts.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
@@ -260,42 +265,67 @@ def publish_lexicon(df: DataFrame, text: str, tokenizer_json: str, words: int =
     return name
 
 
-class Encoder(dict):
-    """Packed ids per run of words, each resolved once by lexicon or merges."""
+class Runs(dict):
+    """Packed ids of runs of words that follow ``lead`` (a space or nothing), each found when first asked for."""
 
-    def __init__(self, vocab: Vocabulary, lexicon: Lexicon):
+    def __init__(self, vocab: Vocabulary, lead: str):
         super().__init__()
-        self.vocab, self.lexicon = vocab, lexicon
+        self.vocab, self.lead = vocab, lead
+        self.marks = {mark: self.merged(mark) for mark in ".,;:!?"}
+
+    def merged(self, word: str) -> bytes:
+        return array("I", self.vocab.merge(word.encode())).tobytes()
+
+    def __missing__(self, run: str) -> bytes:
+        if run.isalpha():
+            ids = self.merged(self.lead + run)
+        elif run[-1:] in self.marks and run[:-1].isalpha():  # a mark after letters is a word of its own
+            ids = self[run[:-1]] + self.marks[run[-1]]
+        else:
+            ids = b"".join(map(self.merged, WORD.findall(self.lead + run)))
+        if len(run) <= LONG_WORD:
+            self[run] = ids
+        return ids
+
 
-    def learn(self, runs: Iterable[str]) -> None:
-        """Resolve new runs, such as a word or a word and the comma after it."""
-        cut = {run: (run,) if single_word(run) else WORD.findall(run) for run in runs}
-        words = list({word for found in cut.values() for word in found}.difference(self))
-        keys = [word.encode() for word in words]
-        for word, key, known in zip(words, keys, self.lexicon.find(keys)):
-            self[word] = array("I", self.vocab.merge(key)).tobytes() if known is None else known
-        for run, found in cut.items():
-            if len(found) != 1:
-                self[run] = b"".join(map(self.__getitem__, found))
-
-    def runs(self, text: str) -> Iterable[str]:
-        if self.vocab.cut is None or not any(s in text for s in self.vocab.special):
-            return pieces(text)
-        return [run for part in self.vocab.cut.split(text)
-                for run in ((part,) if part in self.vocab.special else pieces(part))]
+class Encoder:
+    """Packed ids of whole texts, put together from those of their words.
+
+    Words of the lexicon are looked up there, all new ones of a batch at once.
+    """
+
+    def __init__(self, vocab: Vocabulary, lexicon: Lexicon):
+        self.vocab, self.lexicon = vocab, lexicon
+        self.spaced, self.plain = Runs(vocab, " "), Runs(vocab, "")
+
+    def look_up(self, runs: Iterable[str]) -> None:
+        """Take over what the lexicon knows of words that follow a space."""
+        words = [run for run in runs if run.isalpha()]
+        for word, known in zip(words, self.lexicon.find([f" {word}".encode() for word in words])):
+            if known is not None:
+                self.spaced[word] = known
+
+    def join(self, text: str, runs: list[str]) -> bytes:
+        """Ids of ``text``; ``runs`` are its parts between spaces."""
+        special = self.vocab.special
+        if any(token in text for token in special):
+            return b"".join(array("I", [special[part]]).tobytes() if part in special else self.join(part, part.split(" "))
+                            for part in self.vocab.cut.split(text))
+        if IRREGULAR_SPACE.search(text):
+            return b"".join(map(self.plain.__getitem__, WORD.findall(text)))
+        return self.plain[runs[0]] + b"".join(map(self.spaced.__getitem__, islice(runs, 1, None)))
+
+    def forget(self) -> None:
+        """Let go of all words found so far."""
+        self.spaced.clear()
+        self.plain.clear()
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self) > KEPT_WORDS:
-            self.clear()
-        self.update((text, array("I", [i]).tobytes()) for text, i in self.vocab.special.items())
-        cut = [self.runs(text) for text in texts]
-        new = set(chain.from_iterable(cut)).difference(self)
-        self.learn(new)
-        packed = [b"".join(map(self.__getitem__, runs)) for runs in cut]
-        for run in new:
-            if len(run) > LONG_WORD:
-                del self[run]
-        return packed
+        if len(self.spaced) + len(self.plain) > KEPT_WORDS:
+            self.forget()
+        cut = [text.split(" ") for text in texts]
+        self.look_up(set().union(*cut).difference(self.spaced))
+        return [*map(self.join, texts, cut)]
 
 
 @lru_cache(maxsize=2)

@@ -9,6 +9,7 @@ from array import array
 from collections import Counter
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -298,3 +299,11 @@ def test_decoding_workers_need_no_vocabulary(spark, monkeypatch):
     monkeypatch.setattr(bpe, "vocabulary", lambda _: SimpleNamespace(tokens={1: b"a", 2: "é".encode()}))
     ids = spark.createDataFrame([([1, 2, 9],), (None,)], "ids array<int>")
     assert [r.decoded for r in bpe.decode(ids, "ids", "read by the caller only").collect()] == ["aé", ""]
+
+
+def test_words_and_marks_are_encoded_without_cutting(monkeypatch, tokenizer):
+    vocab = bpe.vocabulary(tokenizer.to_str())
+    encoder = bpe.Encoder(vocab, bpe.Lexicon(bpe.compile_lexicon({b" stone": vocab.merge(b" stone")})))
+    text = "The stone, a small one, fell. Why? It was loose!"
+    monkeypatch.setattr(bpe, "WORD", None)
+    assert encoder.encode([text]) == [np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.int32).tobytes()]
