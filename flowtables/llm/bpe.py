@@ -348,6 +348,7 @@ def encode(df: DataFrame, text: str, tokenizer_json: str, lexicon: str, out: str
             packed = words.encode(batch.fill_null("").to_pylist())
             cuts = np.array([0, *accumulate(len(p) // 4 for p in packed)], np.int32)
             yield pa.ListArray.from_arrays(pa.array(cuts), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+        words.forget()  # the worker lives on, and other jobs need the memory
 
     return df.withColumn(out, encoded(F.col(text)))
 

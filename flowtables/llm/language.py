@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 PROFILE = 400  # n-grams per profile
 UNKNOWN = "und"
 KEPT_GRAMS = 1_000_000  # distinct n-grams that a task holds before it passes them on
+TEXTS_AT_ONCE = 50  # whose n-grams a task holds before it adds them up
 
 
 @lru_cache(maxsize=1)
@@ -60,7 +61,7 @@ def learn_profiles(df: DataFrame, text: str, language: str, size: int = PROFILE)
                     ["language", "gram", "n"])
             totals.clear()
 
-        for batch in batches:
+        for batch in (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, b.num_rows, TEXTS_AT_ONCE)):
             found: dict[str, list] = {}
             for value, name in zip(batch.column(0), batch.column(1).to_pylist()):
                 found.setdefault(name, []).append(grams(value.as_py()))

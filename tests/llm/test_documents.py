@@ -10,6 +10,7 @@ from collections import Counter
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -307,3 +308,15 @@ def test_words_and_marks_are_encoded_without_cutting(monkeypatch, tokenizer):
     text = "The stone, a small one, fell. Why? It was loose!"
     monkeypatch.setattr(bpe, "WORD", None)
     assert encoder.encode([text]) == [np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.int32).tobytes()]
+
+
+def test_encoding_workers_let_go_of_words(spark, odd_texts, tokenizer):
+    spec = tokenizer.to_str()
+    name = bpe.publish_lexicon(odd_texts, "text", spec)
+    bpe.encode(odd_texts, "text", spec, name).write.format("noop").mode("overwrite").save()
+
+    def kept(batches):
+        words = bpe.encoder(spec, name)
+        yield pa.RecordBatch.from_pydict({"n": [len(words.spaced) + len(words.plain)]})
+
+    assert {r.n for r in odd_texts.select("doc_id").mapInArrow(kept, "n long").collect()} == {0}
