@@ -1,23 +1,23 @@
-"""Line deduplication: of lines that are equal, or equal but for one passage, the first stays.
-
-How long the differing passage may be grows with the line: lines fall into
-classes of length, each about a twentieth longer than the one before, and two
-lines are near if their common beginning and end together are as long as the
-shortest line in the class below that of the longer one. One edited character
-always passes, and in a line of a few hundred characters a changed word does.
-
-The differing passage lies in the front or in the back half, so near lines
-share the other half and meet in its list. Small lists are settled pair by pair.
-
-In a large list (thousands of variants of one line) pairs are never formed.
-What its lines have not yet in common is split in two again, and again, until
-the lists are small or their lines share all they must, where any of them
-links all. So the work grows with the number of lines.
+"""Line deduplication: of lines that are equal, or equal but for one or two edits, the first stays.
+
+A segment-partition join for the edit distance. In lines of many words an edit
+adds, removes or replaces a word, in others a character. A line is cut into one
+segment more than it may have edits, so near lines share a segment and meet in
+its list. As edits shift what follows them, and change the length, a line also
+looks into the lists of shorter lines and of segments a little to the side.
+Lines that meet are compared by banded edit distance.
+
+In a list all lines are first compared with the one that has most copies, which
+settles most variants of one line. The others differ from it in several
+places, and lines near them must share some of these differences. So large
+lists are dealt by such differences, and only what meets again is compared.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowtables.llm.shared import remove_folder, write_and_reread
@@ -26,105 +26,97 @@ from flowtables.operators.similarity import connected_components
 from flowtables.session import new_run_folder
 
 MIN_CHARS = 20  # in shorter lines a small change often makes another word, so they must be equal
-DIGITS = 5  # binary digits of a length that name its class; one less doubles the passage that may differ
-SMALL_LIST = 30  # members up to which a list is settled pair by pair
-HALVINGS = 3  # how often a large list is halved before its parts are counted again
-
-
-def _class_floor(size: Column) -> Column:
-    """The least length in the class of ``size``: its first binary digits, then zeros."""
-    return size - size % F.pow(F.lit(2), F.greatest(F.lit(0), F.length(F.bin(size)) - DIGITS)).cast("int")
+MIN_WORDS = 20  # lines from here on are compared word by word
+EDITS = 2  # most edits between near lines
+TWO_EDITS_FROM = 40  # characters; shorter lines may differ in one
+SMALL_LIST = 30  # members up to which a list is not dealt any further
 
+# Where near lines can have a segment in common: the segment, by how much the line
+# is longer than the other one, and by how much the segment is shifted in it.
+PROBES = [(part, longer, shift) for longer in range(EDITS + 1) for part in range(EDITS + 1)
+          for shift in range(max(-part, longer - EDITS + part), min(part, longer + EDITS - part) + 1)]
 
-def _shared_size(line: Column, longer: Column) -> Column:
-    """What lines of a list must share: the floor of the line's class, or if ``longer`` is 1 of the class below."""
-    return _class_floor(_class_floor(F.char_length(line)) - longer)
 
+def _segments(line: Column) -> Column:
+    """The lists of a line. Lines of about ``MIN_WORDS`` words are listed by word and by character."""
+    probes = F.array(*(F.struct(F.lit(part).alias("part"), F.lit(longer).alias("longer"), F.lit(shift).alias("shift"))
+                       for part, longer, shift in PROBES))
 
-def _halves(line: Column, key: Column, size: Column, head: Column, tail: Column) -> list[Column]:
-    """The two lists, within that of ``key``, of which near lines share one.
+    def lists(units: Column, by_word: bool) -> Column:
+        def listed(probe: Column) -> Column:
+            size = F.size(units) - probe["longer"]
+            start, end = (F.floor(size * part / (EDITS + 1)).cast("int") for part in (probe["part"], probe["part"] + 1))
+            segment = F.slice(units, F.greatest(start + probe["shift"], F.lit(0)) + 1, F.greatest(end - start, F.lit(0)))
+            return F.struct(F.xxhash64(F.lit(by_word), size, probe["part"], segment).alias("key"), F.lit(by_word).alias("by_word"),
+                            ((probe["longer"] == 0) & (probe["shift"] == 0)).alias("own"))
+        return F.transform(probes, listed)
 
-    Lines of the list share ``head`` characters in front and ``tail`` at the
-    end, and must share ``size``. They do so with half of the missing ones
-    more in front, or else with the other half, and one more, at the end.
-    """
-    missing = size - head - tail
-    front = F.floor((missing + 1) / 2).cast("int")
-    back = missing - front + 1
-    in_front = F.substring(line, head + 1, front)
-    at_end = F.substring(line, F.char_length(line) - tail - back + 1, back)
-    return [F.struct(F.xxhash64(key, F.lit("left"), in_front).alias("key"), (head + front).alias("head"), tail.alias("tail")),
-            F.struct(F.xxhash64(key, F.lit("right"), at_end).alias("key"), head.alias("head"), (tail + back).alias("tail"))]
+    words = F.split(line, " ")
+    count = F.size(words)
+    by_word = F.when(count >= MIN_WORDS, _with(words, lambda units: lists(units, True)))
+    by_char = F.when(count < MIN_WORDS + EDITS, _with(F.split(line, ""), lambda units: lists(units, False)))
+    return F.flatten(F.array_compact(F.array(by_word, by_char)))
 
 
-def _parts(line: Column, size: Column) -> Column:
-    """The lists, within the one that ``key``, ``head`` and ``tail`` describe, of which near lines share one.
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once."""
+    return F.transform(F.array(value), use)[0]
 
-    Each halving is one of :func:`_halves`; lists whose lines share all they must stay whole.
-    """
-    parts = F.array(F.struct("key", "head", "tail"))
-    for _ in range(HALVINGS):
-        parts = F.flatten(F.transform(parts, lambda p: F.when(
-            size > p["head"] + p["tail"], F.array(*_halves(line, p["key"], size, p["head"], p["tail"]))).otherwise(F.array(p))))
-    return parts
 
-
-def _segments(line: Column) -> Column:
-    """The lists of a line: with its own class of length, and with the class below."""
-    none = F.lit(0)
-    return F.array(*(half.withField("longer", F.lit(longer)) for longer in (0, 1)
-                     for size in [_shared_size(line, F.lit(longer))] for half in _halves(line, size, size, none, none)))
+def _word_codes(line: Column) -> Column:
+    """The line with one character for each word, drawn from a million by the word's hash."""
+    code = lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(1 << 20)) + (1 << 16)), 8, "0")
+    return F.decode(F.unhex(F.array_join(F.transform(F.split(line, " "), code), "")), "UTF-32")
 
 
-def _share(x: Column, y: Column, size: Column) -> Column:
-    """Whether the common beginning and end of two lines have ``size`` characters together."""
-    steps = F.transform(F.sequence(F.length(F.bin(size)) - 1, F.lit(0), F.lit(-1)), lambda i: F.pow(F.lit(2), i).cast("int"))
-    front = F.aggregate(steps, F.lit(0), lambda n, more: F.when(
-        (n + more <= size) & (F.substring(x, n + 1, more) == F.substring(y, n + 1, more)), n + more).otherwise(n))
-    ends = F.transform(F.array(size - front), lambda n: F.right(x, n) == F.right(y, n))
-    return ends[0]
+def _near(x: str, y: str, by_word: str) -> Column:
+    most = F.when(F.col(by_word) | (F.greatest(F.char_length(x), F.char_length(y)) >= TWO_EDITS_FROM), EDITS).otherwise(1)
+    return F.levenshtein(x, y, EDITS).between(0, most)  # -1 if they are further apart
 
 
-def _shared_lists(members: DataFrame) -> DataFrame:
-    """Members of lists that hold two or more lines, one of them of the longer class.
+def _differences(line: str, other: str) -> Column:
+    """Hashes under which lines near ``line`` meet it, from the pairs of neighbouring units that ``other`` lacks.
 
-    Lines that are all of the shorter class meet in their list with the class below.
+    An edit changes two such pairs. So of those that two near lines have, in
+    one order, the first few have one in common, unless both lines have few.
     """
-    lists = members.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.max("longer").alias("most"))
-    return members.join(lists.where("members > 1 and most = 1").select("key", "members"), "key")
+    def pairs(text: str) -> Column:
+        return _with(F.split(text, ""), lambda units: F.zip_with(units, F.slice(units, 2, F.size(units)),
+                                                                 lambda a, b: F.xxhash64(a, b)))
+    most = 2 * EDITS
+    return _with(F.array_sort(F.array_except(pairs(line), pairs(other))), lambda found: F.concat(
+        F.slice(found, 1, most + 1), F.when(F.size(found) <= most, F.array(F.lit(0).cast("bigint")))
+        .otherwise(F.array().cast("array<bigint>"))))
 
 
-def near_lines(lines: DataFrame, scratch: str) -> DataFrame:
+def near_lines(lines: DataFrame, lists: DataFrame, scratch: str) -> DataFrame:
     """``(a, b)`` links between the hashes of near lines in table ``lines``.
 
-    ``lines`` has distinct ``(hash, line)`` rows, and ``lists`` from
-    :func:`_segments`. The links connect all lines that a chain of near
-    lines connects; not every such pair has a link of its own. Tables in
-    between are written to the folder ``scratch``.
+    ``lines`` has distinct ``(hash, line, copies)`` rows, and ``lists`` their
+    ``(key, by_word, hash)`` from :func:`_segments`. The links connect all lines
+    that a chain of near lines connects; not every such pair has a link of its
+    own. Tables in between are written to the folder ``scratch``.
     """
-    open_lists = (lines.select("hash", "line", F.explode("lists").alias("list")).select("hash", "line", "list.*")
-                  .withColumn("size", _shared_size(F.col("line"), F.col("longer"))))
-    settled = None
-    while True:
-        open_lists = write_and_reread(_shared_lists(open_lists), "open-lists", scratch)
-        done = (F.col("members") <= SMALL_LIST) | (F.col("size") == F.col("head") + F.col("tail"))
-        settled = open_lists.where(done) if settled is None else settled.unionByName(open_lists.where(done))
-        large = open_lists.where(~done)
-        if large.isEmpty():
-            break
-        open_lists = (large.select("hash", "line", "longer", "size", F.explode(_parts(F.col("line"), F.col("size"))).alias("to"))
-                      .select("hash", "line", "longer", "size", "to.*"))
-
-    small = settled.where(F.col("members") <= SMALL_LIST)
-    x, y = small.alias("x"), small.alias("y")
-    pair = ((F.col("x.key") == F.col("y.key")) & (F.col("x.hash") < F.col("y.hash"))
-            & (F.col("x.longer") + F.col("y.longer") > 0)
-            & _share(F.col("x.line"), F.col("y.line"), F.col("x.size")))
-    found = x.join(y, pair).select(F.col("x.hash").alias("a"), F.col("y.hash").alias("b"))
-
-    alike = settled.where(F.col("members") > SMALL_LIST).select("key", "hash")
-    hubs = alike.groupBy("key").agg(F.min("hash").alias("b"))
-    return found.unionByName(alike.join(hubs, "key").where("hash <> b").select(F.col("hash").alias("a"), "b")).distinct()
+    coded = lines.select("hash", "copies", "line", F.when(F.size(F.split("line", " ")) >= MIN_WORDS, _word_codes(F.col("line")))
+                         .alias("words"))
+    members = lists.join(coded, "hash").select(
+        "key", "by_word", "hash", "copies", F.when(F.col("by_word"), F.col("words")).otherwise(F.col("line")).alias("code"))
+    members = write_and_reread(members, "members", scratch)
+    hubs = members.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.max(F.struct("copies", "hash", "code")).alias("hub"))
+    members = members.join(hubs, "key").select("key", "by_word", "hash", "code", "members",
+                                               F.col("hub.hash").alias("hub"), F.col("hub.code").alias("hub_code"))
+    members = write_and_reread(members.withColumn("settled", _near("code", "hub_code", "by_word")), "compared-members", scratch)
+    to_hub = members.where("settled and hash <> hub").select(F.col("hash").alias("a"), F.col("hub").alias("b"))
+
+    # What is not near the hub may still be near another member.
+    unsettled = members.where("not settled").select("key").distinct()
+    parts = F.when(F.col("members") > SMALL_LIST, _differences("code", "hub_code")).otherwise(F.array(F.lit(0).cast("bigint")))
+    parts = members.join(unsettled, "key").select("key", "by_word", "hash", "code", "settled", F.explode(parts).alias("part"))
+    parts = write_and_reread(parts, "parts", scratch)
+    x, y = parts.where("not settled").alias("x"), parts.alias("y")
+    pair = ((F.col("x.key") == F.col("y.key")) & (F.col("x.part") == F.col("y.part"))
+            & (F.col("y.settled") | (F.col("x.hash") < F.col("y.hash"))) & _near("x.code", "y.code", "x.by_word"))
+    return to_hub.unionByName(x.join(y, pair).select(F.col("x.hash").alias("a"), F.col("y.hash").alias("b"))).distinct()
 
 
 def drop_repeated_lines(df: DataFrame, key: str, text: str, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -147,13 +139,16 @@ def drop_repeated_lines(df: DataFrame, key: str, text: str, min_chars: int = MIN
                      F.char_length("col").alias("chars"), _segments(F.col("col")).alias("lists")), "lines", scratch)
 
     # Lines that share a list with another one; only their texts are fetched.
-    members = (places.where(F.col("chars") >= min_chars).select("hash", F.explode("lists").alias("list"))
-               .select("hash", "list.key", "list.longer").distinct())
-    wanted = _shared_lists(members).select("hash").distinct()
-    wanted = broadcast_if_small(write_and_reread(wanted, "listed-lines", scratch).withColumnRenamed("hash", "__hash"))
+    in_list = Window.partitionBy("list.key")
+    lists = (places.where(F.col("chars") >= min_chars).select("hash", F.explode("lists").alias("list"))
+             .withColumns({"least": F.min("hash").over(in_list), "most": F.max("hash").over(in_list),
+                           "owned": F.max("list.own").over(in_list)})
+             .where("owned and least <> most").select("list.key", "list.by_word", "hash").distinct())
+    lists = write_and_reread(lists, "lists", scratch)
+    wanted = broadcast_if_small(lists.select(F.col("hash").alias("__hash")).distinct())
     texts = (lines.select("col", F.xxhash64("col").alias("hash")).join(wanted, F.col("hash") == F.col("__hash"), "left_semi")
-             .groupBy("hash").agg(F.min("col").alias("line")).withColumn("lists", _segments(F.col("line"))))
-    links = write_and_reread(near_lines(write_and_reread(texts, "near-lines", scratch), scratch), "links", scratch)
+             .groupBy("hash").agg(F.min("col").alias("line"), F.count(F.lit(1)).alias("copies")))
+    links = write_and_reread(near_lines(write_and_reread(texts, "near-lines", scratch), lists, scratch), "links", scratch)
     linked = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     groups = connected_components(linked, links)
 

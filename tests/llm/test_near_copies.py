@@ -93,13 +93,19 @@ def one_edit(x, y):
     return x[i + (len(x) == len(y)):] == y[i + 1:]
 
 
-def class_floor(size):
-    return size >> max(0, size.bit_length() - 5) << max(0, size.bit_length() - 5)
+def within(x, y, edits):
+    """Whether so many units added, removed or replaced make ``y`` of ``x``."""
+    if abs(len(x) - len(y)) > edits:
+        return False
+    same = next((i for i, (a, b) in enumerate(zip(x, y)) if a != b), min(len(x), len(y)))
+    x, y = x[same:], y[same:]
+    return x == y or edits > 0 and (within(x[1:], y[1:], edits - 1) or within(x[1:], y, edits - 1) or within(x, y[1:], edits - 1))
 
 
 def near(x, y):
-    common = len(os.path.commonprefix([x, y])) + len(os.path.commonprefix([x[::-1], y[::-1]]))
-    found = min(common, len(x), len(y)) >= class_floor(class_floor(max(len(x), len(y))) - 1)
+    words = x.split(" "), y.split(" ")
+    found = (min(map(len, words)) >= 20 and within(*words, 2)
+             or max(map(len, words)) < 22 and within(x, y, 2 if max(len(x), len(y)) >= 40 else 1))
     assert found or not one_edit(x, y)
     return found
 
@@ -165,6 +171,42 @@ def test_one_changed_word_in_long_lines(spark):
     assert {r.key: r.text for r in found.collect()} == expected
 
 
+def test_lines_with_distant_edits(spark):
+    # Made-up lines: of each pair, the second has a word changed near each end, or one removed and one added.
+    draw = random.Random(11)
+    docs, expected = [], {}
+    for i, n in enumerate((20, 31, 200, 900)):
+        words = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(n)]
+        changed = [words[0], "changed", *words[2:-2], "again", words[-1]]
+        moved = words[:2] + words[3:-1] + ["added", words[-1]]
+        thrice = words[:5] + ["one"] + words[6:9] + ["two"] + words[10:-3] + ["three"] + words[-2:]
+        for k, line in enumerate((words, changed, moved, thrice)):
+            docs.append((i * 10 + k, " ".join(line)))
+            expected[docs[-1][0]] = "" if k in (1, 2) else docs[-1][1]
+    found = drop_repeated_lines(spark.createDataFrame(docs, "key long, text string"), "key", "text")
+    assert {r.key: r.text for r in found.collect()} == expected
+
+
+def test_large_groups_of_lines_against_all_pairs(spark):
+    # Made-up lines: variants of one line with ever more words changed, added and removed,
+    # and unrelated lines with a common ending.
+    draw = random.Random(13)
+    some = ["".join(draw.choices("abcdefgh", k=4)) for _ in range(40)]
+    base, ending = draw.choices(some, k=30), draw.choices(some, k=14)
+    lines = [" ".join(base)] * 3
+    for _ in range(300):
+        line = list(base)
+        for _ in range(draw.randrange(1, 7)):
+            at = draw.randrange(len(line))
+            line[at:at + draw.choice([0, 1, 1, 1])] = draw.choices(some[:6], k=draw.choice([0, 1, 1, 1]))
+        lines.append(" ".join(line))
+    lines += [" ".join(draw.choices(some, k=draw.choice([14, 15])) + ending) for _ in range(150)]
+    draw.shuffle(lines)
+    docs = list(enumerate(lines))
+    found = drop_repeated_lines(spark.createDataFrame(docs, "key long, text string").repartition(5), "key", "text")
+    assert {r.key: r.text for r in found.collect()} == plain_line_dedup(docs, 20)
+
+
 def test_lines_of_odd_rows(spark, odd_texts):
     found = drop_repeated_lines(odd_texts, "doc_id", "text").collect()
     texts = {(r.doc_id, r.text) for r in found}
