@@ -29,6 +29,7 @@ MIN_CHARS = 20  # in shorter lines a small change often makes another word, so t
 MIN_WORDS = 20  # lines from here on are compared word by word
 EDITS = 2  # most edits between near lines
 TWO_EDITS_FROM = 40  # characters; shorter lines may differ in one
+LISTED_WORDS = 12  # words of a segment that name its list
 SMALL_LIST = 30  # members up to which a list is not dealt any further
 
 # Where near lines can have a segment in common: the segment, by how much the line
@@ -37,25 +38,32 @@ PROBES = [(part, longer, shift) for longer in range(EDITS + 1) for part in range
           for shift in range(max(-part, longer - EDITS + part), min(part, longer + EDITS - part) + 1)]
 
 
-def _segments(line: Column) -> Column:
-    """The lists of a line. Lines of about ``MIN_WORDS`` words are listed by word and by character."""
-    probes = F.array(*(F.struct(F.lit(part).alias("part"), F.lit(longer).alias("longer"), F.lit(shift).alias("shift"))
-                       for part, longer, shift in PROBES))
+def _segments(lines: DataFrame) -> DataFrame:
+    """``(hash, by_word, key, own)``: the lists of each line in ``col``; ``own`` are those of its own segments.
 
-    def lists(units: Column, by_word: bool) -> Column:
-        def listed(probe: Column) -> Column:
-            size = F.size(units) - probe["longer"]
-            start, end = (F.floor(size * part / (EDITS + 1)).cast("int") for part in (probe["part"], probe["part"] + 1))
-            segment = F.slice(units, F.greatest(start + probe["shift"], F.lit(0)) + 1, F.greatest(end - start, F.lit(0)))
-            return F.struct(F.xxhash64(F.lit(by_word), size, probe["part"], segment).alias("key"), F.lit(by_word).alias("by_word"),
-                            ((probe["longer"] == 0) & (probe["shift"] == 0)).alias("own"))
-        return F.transform(probes, listed)
-
-    words = F.split(line, " ")
-    count = F.size(words)
-    by_word = F.when(count >= MIN_WORDS, _with(words, lambda units: lists(units, True)))
-    by_char = F.when(count < MIN_WORDS + EDITS, _with(F.split(line, ""), lambda units: lists(units, False)))
-    return F.flatten(F.array_compact(F.array(by_word, by_char)))
+    Lines of about ``MIN_WORDS`` words are listed by word and by character.
+    Of a segment of many words the first ones name the list.
+    """
+    probes = F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in zip(("part", "longer", "shift"), probe)))
+                       for probe in PROBES))
+
+    def listed(probe: Column) -> Column:
+        size = F.col("size") - probe["longer"]
+        start, end = (F.floor(size * part / (EDITS + 1)).cast("int") for part in (probe["part"], probe["part"] + 1))
+        first, length = F.greatest(start + probe["shift"], F.lit(0)) + 1, F.greatest(end - start, F.lit(0))
+        segment = F.when(F.col("by_word"), F.xxhash64(F.slice("words", first, F.least(length, F.lit(LISTED_WORDS))))
+                         ).otherwise(F.xxhash64(F.substring("col", first, length)))
+        return F.struct(F.xxhash64("by_word", size, probe["part"], segment).alias("key"),
+                        ((probe["longer"] == 0) & (probe["shift"] == 0)).alias("own"))
+
+    count = F.size("words")
+    by_word = F.when(count >= MIN_WORDS, F.struct(F.lit(True).alias("by_word"), count.alias("size"), F.transform(
+        "words", lambda word: F.xxhash64(word)).alias("words"), F.lit("").alias("col")))
+    by_char = F.when(count < MIN_WORDS + EDITS, F.struct(F.lit(False).alias("by_word"), F.char_length("col").alias("size"),
+                                                         F.array().cast("array<bigint>").alias("words"), F.col("col")))
+    return (lines.select("col", F.xxhash64("col").alias("hash"), F.split("col", " ").alias("words"))
+            .select("hash", F.explode(F.array_compact(F.array(by_word, by_char))).alias("cut")).select("hash", "cut.*")
+            .select("hash", "by_word", F.explode(F.transform(probes, listed)).alias("list")).select("hash", "by_word", "list.*"))
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -135,15 +143,14 @@ def drop_repeated_lines(df: DataFrame, key: str, text: str, min_chars: int = MIN
              .where(F.col("col").rlike(r"\S")))
     scratch = new_run_folder(df.sparkSession, "line-dedup")
     places = write_and_reread(
-        lines.select(F.struct("id", "doc", "pos").alias("place"), F.xxhash64("col").alias("hash"),
-                     F.char_length("col").alias("chars"), _segments(F.col("col")).alias("lists")), "lines", scratch)
+        lines.select(F.struct("id", "doc", "pos").alias("place"), F.xxhash64("col").alias("hash")), "lines", scratch)
 
     # Lines that share a list with another one; only their texts are fetched.
-    in_list = Window.partitionBy("list.key")
-    lists = (places.where(F.col("chars") >= min_chars).select("hash", F.explode("lists").alias("list"))
+    in_list = Window.partitionBy("key")
+    lists = (_segments(lines.where(F.char_length("col") >= min_chars))
              .withColumns({"least": F.min("hash").over(in_list), "most": F.max("hash").over(in_list),
-                           "owned": F.max("list.own").over(in_list)})
-             .where("owned and least <> most").select("list.key", "list.by_word", "hash").distinct())
+                           "owned": F.max("own").over(in_list)})
+             .where("owned and least <> most").select("key", "by_word", "hash").distinct())
     lists = write_and_reread(lists, "lists", scratch)
     wanted = broadcast_if_small(lists.select(F.col("hash").alias("__hash")).distinct())
     texts = (lines.select("col", F.xxhash64("col").alias("hash")).join(wanted, F.col("hash") == F.col("__hash"), "left_semi")
