sliding_tick_averages: join a batch with earlier ids only once, if at all

Symptom: Each batch moved all its rows, payloads included, through a second shuffle to look for earlier copies, and later batches did so twice.
Evidence: Writing the batch's ids to the table of seen ids dropped the held rows that were read from that table, so the join ran again. A first batch has no earlier ids, but its rows were shuffled for the join and held a second time all the same.
Fix: The ids are written last, when the held rows are no longer needed. Without earlier ids there is no join and no second copy. All stream jobs share this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1674 -> 1453 s, shuffle 6.36 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 16.40 -> 4.73 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 906 -> 906 MB; at 6 GB of input CPU 9004 -> 7665 s, shuffle 39.12 -> 26.68 GB, spill 8.99 -> 8.43 GB, read 85.09 -> 29.17 GB, longest task 58 -> 63 s, peak JVM execution memory of a task 1255 -> 1255 MB; with hot keys, at 1 GB of input CPU 1509 -> 1298 s, shuffle 6.01 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 16.38 -> 4.71 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -56,7 +56,7 @@ def write_kept(df: DataFrame, path: str, by: tuple[str, ...] = BY_BATCH) -> None
 
 @contextmanager
 def new_messages(messages: DataFrame, time: str, path: str, batch_id: int) -> Iterator[DataFrame]:
-    """The ``messages`` that no earlier batch had, with ``day`` and ``batch_id``; their ids join the table at ``path``.
+    """The ``messages`` that no earlier batch had, with ``day`` and ``batch_id``; their ids join the table at ``path`` at the end.
 
     ``messages`` has each ``message_id`` once. The rows are held until the block ends.
     """
@@ -66,9 +66,11 @@ def new_messages(messages: DataFrame, time: str, path: str, batch_id: int) -> It
     try:
         days = [r.day for r in rows.select("day").distinct().collect()]
         earlier = read_kept(spark, path, SEEN_SCHEMA, days).where(F.col("batch_id") < batch_id)
-        new = rows.join(earlier.select("day", "message_id"), ["day", "message_id"], "left_anti").persist()
-        write_kept(new.select("message_id", *BY_BATCH), path)
+        if not earlier.isEmpty():
+            new = rows.join(earlier.select("day", "message_id"), ["day", "message_id"], "left_anti").persist()
         yield new
+        # Writing to a table drops what is held of rows read from it, so the ids come last.
+        write_kept(new.select("message_id", *BY_BATCH), path)
     finally:
         new.unpersist()
         rows.unpersist()

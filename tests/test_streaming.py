@@ -281,6 +281,22 @@ def test_batch_that_runs_twice_changes_nothing(spark, tmp_path):
     assert read_kept(spark, f"{tmp_path}/seen", "message_id string").count() == 2
 
 
+def test_batches_keep_their_new_messages_and_write_ids_last(spark, tmp_path):
+    path, plans = f"{tmp_path}/seen", []
+    late = [_msg(i, "x", sec) for i, sec in ((1, 1), (2, 90_000), (4, 5))]
+    timeless = ("id3", "store-notes", bytearray(b"x"), None, T0)
+    steps = [([_msg(1, "x", 1), _msg(2, "y", 2), timeless], ["id1", "id2", "id3"]), (late + [timeless], ["id2", "id4"]), ([], [])]
+    for batch_id, (rows, expected) in enumerate(steps):  # id2 comes again with another day, so it counts again
+        batch = spark.createDataFrame(rows, TEXT_MESSAGES_SCHEMA)
+        written = lambda: read_kept(spark, path, "message_id string, batch_id bigint").where(F.col("batch_id") == batch_id)
+        with new_messages(batch, "publish_time", path, batch_id) as new:
+            assert sorted(r.message_id for r in new.collect()) == expected
+            assert written().isEmpty()
+            plans.append(new._jdf.queryExecution().executedPlan().toString())
+        assert sorted(r.message_id for r in written().collect()) == expected
+    assert ["Join" in p for p in plans] == [False, True, False]
+
+
 def test_stream_lines_and_messages_sinks(spark, tmp_path):
     src, lines, msgs = (str(tmp_path / n) for n in ("src", "lines", "msgs"))
     _land(spark, src, [_msg(1, "katy", 1)])
