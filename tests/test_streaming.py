@@ -230,6 +230,21 @@ def test_alerts_parse_each_tick_once(spark, tmp_path, monkeypatch):
     assert [p.count("from_json") for p in plans] == [1]
 
 
+@pytest.mark.parametrize("start", [jobs.stream_tick_ohlc, jobs.stream_sliding_averages, jobs.stream_price_alerts])
+def test_price_jobs_hold_no_payloads(spark, tmp_path, monkeypatch, start):
+    held = []
+
+    def spied(messages, *args):
+        held.append(messages.columns)
+        return new_messages(messages, *args)
+
+    monkeypatch.setattr(jobs, "new_messages", spied)
+    src = str(tmp_path / "src")
+    _land(spark, src, [_tick(1, "2024-03-04 10:00:00.000000+00:00", 0)], TICK_MESSAGES_SCHEMA)
+    start(_stream(spark, src, TICK_MESSAGES_SCHEMA), str(tmp_path / "out"), str(tmp_path / "chk")).awaitTermination()
+    assert held == [["message_id", "symbol", "timestamp", "stock_price", "reason", "event_time"]]
+
+
 def test_alerts_follow_late_ticks(spark, tmp_path):
     src, out, chk = (str(tmp_path / n) for n in ("src", "out", "chk"))
     tick = lambda i, clock, price, symbol="KVRA": _tick(i, f"2024-03-04 {clock}+00:00", i, price, symbol)
