stream_price_alerts: read ticks once to find the price before each

Symptom: The table of ticks was read twice per batch, and its shuffle was larger than the batch.
Evidence: Each tick looks for an earlier one and is itself found by later ones. Both sides were read separately and joined in a union, with the tick's columns repeated in up to three structs that went through the shuffle.
Fix: Each tick is read once and placed in its time slots, for both purposes. Only its own columns are shuffled, and the window's are made afterwards. The notes have the figures of all tick jobs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2157 -> 1904 s, shuffle 6.29 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 21.01 -> 6.10 GB, longest task 11 -> 18 s, peak JVM execution memory of a task 403 -> 570 MB; at 6 GB of input CPU 10491 -> 7337 s, shuffle 38.85 -> 19.56 GB, spill 1.25 -> 0.69 GB, read 107.45 -> 37.77 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 604 -> 570 MB; with hot keys, at 1 GB of input CPU 1535 -> 1861 s, shuffle 6.45 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 21.11 -> 6.21 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 403 -> 570 MB.

@@ -83,14 +83,12 @@ def first_since(df: DataFrame, key: str, time: str, tie: str, value: str, span_s
     at, back = F.unix_micros(time), F.unix_micros(time) - span_s * 1_000_000
     slot = lambda t: F.floor(t / length)
     found = F.struct(time, tie, value)
-    rows = df.select(F.col(key).alias("__key"), back.alias("__at"), slot(back).alias("__slot"), F.lit(0).alias("__order"),
-                     F.lit(None).cast(df.schema[tie].dataType).alias("__tie"), F.struct(*df.columns).alias("__row"),
-                     *[F.when(F.lit(False), found).alias(n) for n in among])
-    marks = df.select(F.col(key).alias("__key"), at.alias("__at"),
-                      F.explode(F.array_distinct(F.array(slot(at), slot(back)))).alias("__slot"), F.lit(1).alias("__order"),
-                      F.col(tie).alias("__tie"), F.when(F.lit(False), F.struct(*df.columns)).alias("__row"),
-                      *[F.when(cond, found).alias(n) for n, cond in among.items()])
-    backwards = (Window.partitionBy("__key", "__slot").orderBy(F.desc("__at"), F.desc("__order"), F.desc("__tie"))
+    # Each row is there once to look back, and as a mark for others in its own slot and in that of the span before it.
+    places = F.concat(F.array(slot(back)), F.array_distinct(F.array(slot(at), slot(back))))
+    # Dealt before the window's columns are made, so that only the rows' own columns are moved.
+    placed = df.select("*", F.posexplode(places).alias("__place", "__slot")).repartition(key, "__slot")
+    looks = F.col("__place") == 0
+    backwards = (Window.partitionBy(key, "__slot").orderBy(F.desc(F.when(looks, back).otherwise(at)), looks, F.desc(tie))
                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    seen = rows.unionByName(marks).withColumns({n: F.last(n, ignorenulls=True).over(backwards) for n in among})
-    return seen.where("__row is not null").select("__row.*", *among)
+    seen = placed.withColumns({n: F.last(F.when(~looks & cond, found), ignorenulls=True).over(backwards) for n, cond in among.items()})
+    return seen.where(looks).select(*df.columns, *among)

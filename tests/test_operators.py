@@ -313,3 +313,22 @@ def test_streams_read_a_table_of_part_files(spark, sf0001, tmp_path):
         str(tmp_path / "text_messages.parquet"))
     for job in (streams.grocery_stream_load, streams.message_first_receipts):
         assert sorted(map(str, job(spark, str(tmp_path)).collect())) == sorted(map(str, job(spark, sf0001).collect()))
+
+
+def test_first_since_finds_the_earliest_and_reads_rows_once(spark):
+    at = lambda s: dt.datetime(2024, 3, 4, 10) + dt.timedelta(seconds=s)
+    # Made-up prices around a full hour, with equal times, a key that is NULL and a row that comes twice.
+    seconds = [3000, 3290, 3300, 3300, 3590, 3599, 3600, 3605, 3890, 3900, 7200]
+    rows = [(k, at(s), f"m{i:02}", float(i), i % 3 == 0) for k in ("A", None) for i, s in enumerate(seconds)]
+    rows.append(rows[4])
+    df = spark.createDataFrame(rows, "key string, at timestamp, id string, price double, third boolean")
+    found = series.first_since(df, "key", "at", "id", "price", 300, {"base": F.lit(True), "among": F.col("third")})
+    got = [tuple(r) for r in found.collect()]
+    assert sorted(repr(r[:5]) for r in got) == sorted(map(repr, rows))
+    for *row, base, among in got:
+        since = sorted(r[1:] for r in rows if r[0] == row[0] and row[1] - dt.timedelta(seconds=300) <= r[1] <= row[1])
+        assert tuple(base) == since[0][:3]
+        expected = [r[:3] for r in since if r[3]]
+        assert tuple(among) == expected[0] if expected else among is None or among["at"] > row[1]
+    assert series.first_since(df.limit(0), "key", "at", "id", "price", 300, {"base": F.lit(True)}).isEmpty()
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
